@@ -86,3 +86,8 @@ def year_partition_date(year_text: Column | str) -> Column:
     ok = padded.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(T|$)")
     parsed = F.try_to_timestamp(F.substring(padded, 1, 10), F.lit("yyyy-MM-dd"))
     return F.when(ok, F.to_date(parsed))
+
+
+def iso_date_text(text: Column | str) -> Column:
+    """The UTC date of ISO-8601 text, NULL when the text is not one."""
+    return utc_date(iso_instant(text))
