@@ -84,8 +84,7 @@ def read_landed_lines(spark: SparkSession, raw_root: str) -> DataFrame:
     file; every object is one row until it is split, and objects are spread
     over tasks.
     """
-    docs = (spark.read.schema(f"value string, {KEY_COLUMN} string")
-            .option("wholetext", "true").text(raw_root))
+    docs = spark.read.schema(f"value string, {KEY_COLUMN} string").text(raw_root, wholetext=True)
     parts = F.split(F.col("value"), "\n", -1)
     # The writer ends every line with a newline, so the last piece is empty.
     lines = F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(0)))
