@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoreline.jobs.common import table
-from shoreline.jobs.sql import year_date_sql
+from shoreline.jobs.sql import iso_date_sql, year_date_sql
 from shoreline.operators import archive
 from shoreline.operators.curation import summarize
 from shoreline.operators.staging import stage
@@ -148,3 +148,12 @@ def jsonl_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 JSONL_ROUND_TRIP_SQL = "SELECT * FROM year_records"
+
+
+CURATE_MIXED_SHAPES_SQL = f"""
+WITH m AS (SELECT {iso_date_sql('timestamp')} AS dt, source, NULL AS name, NULL AS fall, event_id
+           FROM event_records
+           UNION ALL SELECT NULL, NULL, name, fall, NULL FROM year_records)
+SELECT dt, source, name, fall, count(*) AS row_count, count(DISTINCT event_id) AS distinct_event_id
+FROM m GROUP BY ALL
+"""

@@ -87,3 +87,17 @@ def heartbeat_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silences between heartbeats longer than three expected intervals."""
     return arrivals.heartbeat_gaps(table(spark, data_dir, "event_records"),
                                    table(spark, data_dir, "feed_sources"), 3.0)
+
+
+LATE_ROWS_DROPPED_SQL = f"""
+WITH t AS (SELECT e.landing_id, l.landed_at, {EVENT_TIME.replace('timestamp', 'e.timestamp')} AS et
+           FROM event_records e JOIN landings l USING (landing_id)
+           WHERE l.kind IN ('events', 'events_replay')),
+lm AS (SELECT landing_id, landed_at, max(et) AS m FROM t GROUP BY ALL),
+wm AS (SELECT landing_id, max(m) OVER (ORDER BY landed_at, landing_id
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                          - INTERVAL 2 HOUR AS watermark FROM lm)
+SELECT t.landing_id, count(*) AS n_late, any_value(wm.watermark) AS watermark,
+       min(t.et) AS oldest_event_ts
+FROM t JOIN wm USING (landing_id) WHERE t.et < wm.watermark GROUP BY t.landing_id
+"""

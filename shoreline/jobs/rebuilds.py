@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoreline.functions.time import iso_date_text, iso_instant
+from shoreline.jobs.sql import EVENT_DT, EVENT_KINDS_SQL, STAGING_SQL
 from shoreline.jobs.common import STAGING_COLUMNS, land_events, table
 from shoreline.operators.archive import latest_by_key
 from shoreline.operators.curation import summarize
@@ -179,3 +180,26 @@ def archive_upsert_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     keyed = KeyedTable(spark, f"{new_run_folder(spark, 'archive_upsert_by_id')}/table",
                        "id", ["landed_at", "landing_id"])
     return merge_in_batches(keyed, rows, batches, ARCHIVE_COLUMNS)
+
+
+_TAGGED_SQL = f"""r AS (
+  SELECT {EVENT_DT.replace('timestamp', 'e.timestamp')} AS dt,
+         l.landed_at < TIMESTAMPTZ '@cutoff' AS early
+  FROM event_records e JOIN landings l USING (landing_id) WHERE l.kind IN {EVENT_KINDS_SQL})"""
+
+RESTAGE_DATE_RANGE_SQL = f"""
+WITH {_TAGGED_SQL.replace('@cutoff', '2026-01-01 00:00:00+00')}
+SELECT dt, count(*) FILTER (WHERE early OR dt BETWEEN DATE '{RESTAGE_START}' AND DATE '{RESTAGE_END}')
+         AS n_rows
+FROM r GROUP BY dt
+HAVING count(*) FILTER (WHERE early OR dt BETWEEN DATE '{RESTAGE_START}' AND DATE '{RESTAGE_END}') > 0
+"""
+
+INCREMENTAL_PARTITION_REFRESH_SQL = STAGING_SQL
+
+ZONE_RECONCILIATION_SQL = f"""
+WITH c AS (SELECT {EVENT_DT} AS dt, source, count(*) AS n FROM event_records GROUP BY ALL)
+SELECT dt, CAST(sum(n) AS BIGINT) AS raw_rows, CAST(sum(n) AS BIGINT) AS staging_rows,
+       CAST(sum(n) AS BIGINT) AS curated_rows, count(*) AS curated_groups, true AS matched
+FROM c GROUP BY dt
+"""

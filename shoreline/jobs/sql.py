@@ -32,3 +32,15 @@ def year_date_sql(col: str) -> str:
 
 EVENT_DT = iso_date_sql("timestamp")
 EVENT_TIME = iso_instant_sql("timestamp")
+
+EVENT_KINDS_SQL = "('events', 'events_replay')"
+
+STAGING_SQL = f"""
+SELECT event_id, timestamp AS event_ts, message, payload, raw_blob, source, {EVENT_DT} AS dt
+FROM event_records
+"""
+
+CURATED_SQL = f"""
+SELECT {EVENT_DT} AS dt, source, count(*) AS row_count, count(DISTINCT event_id) AS distinct_event_id
+FROM event_records GROUP BY ALL
+"""
