@@ -15,12 +15,16 @@ from pyspark.sql import SparkSession
 
 # Settings a lake job wants at any scale: adaptive execution re-plans joins
 # and partition counts at runtime, splits skewed shuffle partitions, and
-# dates are derived in UTC.
+# dates are derived in UTC. Zone writes rebalance on the date, which puts each
+# date in one shuffle partition; a small coalescing floor keeps many small
+# dates spread over writer tasks (large data is sized by the advisory
+# partition size, which this floor never overrides).
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "static",
 }
