@@ -101,3 +101,27 @@ SELECT t.landing_id, count(*) AS n_late, any_value(wm.watermark) AS watermark,
        min(t.et) AS oldest_event_ts
 FROM t JOIN wm USING (landing_id) WHERE t.et < wm.watermark GROUP BY t.landing_id
 """
+
+
+HEARTBEAT_GAPS_SQL = f"""
+WITH b AS (SELECT DISTINCT e.source, f.expected_interval_s, {EVENT_TIME} AS t
+           FROM event_records e JOIN feed_sources f ON e.source = f.source
+           WHERE e.message = 'heartbeat' AND {EVENT_TIME} IS NOT NULL),
+g AS (SELECT source, expected_interval_s, t AS gap_start,
+             lead(t) OVER (PARTITION BY source ORDER BY t) AS gap_end FROM b)
+SELECT source, gap_start, gap_end, (epoch_us(gap_end) - epoch_us(gap_start)) / 1e6 AS gap_seconds
+FROM g WHERE gap_end IS NOT NULL
+  AND (epoch_us(gap_end) - epoch_us(gap_start)) / 1e6 > 3 * expected_interval_s
+"""
+
+LANDING_SUMMARY_BY_DAY_SQL = """
+WITH v AS (SELECT *, row_number() OVER (PARTITION BY object_key ORDER BY landed_at, landing_id)
+                       AS ver FROM landings),
+items AS (SELECT landing_id, count(*) AS n FROM (
+            SELECT landing_id FROM event_records UNION ALL SELECT landing_id FROM event_lines
+            UNION ALL SELECT landing_id FROM array_files UNION ALL SELECT landing_id FROM year_records)
+          GROUP BY 1)
+SELECT CAST(timezone('UTC', landed_at) AS DATE) AS landed_date, kind, count(*) AS n_landings,
+       count(*) FILTER (WHERE ver > 1) AS n_relanded, CAST(coalesce(sum(i.n), 0) AS BIGINT) AS n_items
+FROM v LEFT JOIN items i USING (landing_id) GROUP BY ALL
+"""

@@ -425,3 +425,43 @@ def staging_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     from shoreline.functions.time import iso_date_text
     return sketches.hash_sample(records, 0.01, STAGING_SAMPLE_SEED).withColumn(
         "dt", iso_date_text("timestamp"))
+
+
+_CLOCK = "[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?"
+_DAY = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+
+TIMESTAMP_FORMAT_AUDIT_SQL = """
+SELECT source,
+  CASE WHEN timestamp IS NULL THEN 'null' WHEN length(timestamp) = 0 THEN 'empty'
+       WHEN regexp_full_match(timestamp, '""" + _DAY + "T" + _CLOCK + """[+-][0-9]{2}:[0-9]{2}') THEN 'iso_offset'
+       WHEN regexp_full_match(timestamp, '""" + _DAY + "T" + _CLOCK + """Z') THEN 'iso_z'
+       WHEN regexp_full_match(timestamp, '""" + _DAY + " " + _CLOCK + """') THEN 'iso_space'
+       WHEN regexp_full_match(timestamp, '""" + _DAY + """') THEN 'date_only'
+       WHEN regexp_full_match(timestamp, '[0-9]+') THEN 'epoch_digits' ELSE 'other' END AS form,
+  count(*) AS n_rows, count(""" + EVENT_DT + """) AS n_dated
+FROM event_records GROUP BY ALL
+"""
+
+_COMPLETENESS_FIELDS = ("event_id", "timestamp", "message", "payload", "payload.amount",
+                        "payload.region", "payload.sku", "payload.tags", "raw_blob")
+
+COLUMN_COMPLETENESS_SQL = "\nUNION ALL\n".join(
+    f"SELECT source, '{f}' AS field, count(*) AS n_rows, count(*) FILTER (WHERE {f} IS NULL) AS n_null, "
+    f"count(*) FILTER (WHERE {f} IS NULL) / count(*) AS null_share FROM event_records GROUP BY source"
+    for f in _COMPLETENESS_FIELDS)
+
+FEED_REGISTRY_CHECK_SQL = """
+WITH s AS (SELECT source, count(*) AS n FROM event_records GROUP BY ALL),
+o AS (SELECT s.source,
+        CASE WHEN f.source IS NOT NULL AND f.active THEN 'registered'
+             WHEN f.source IS NOT NULL THEN 'inactive'
+             WHEN nm.source IS NOT NULL THEN 'near_match' ELSE 'unknown' END AS status,
+        coalesce(f.source, nm.source) AS matched_source, s.n AS n_rows
+      FROM s LEFT JOIN feed_sources f ON s.source = f.source
+      LEFT JOIN feed_sources nm ON f.source IS NULL
+        AND replace(lower(trim(s.source)), '-', '_') = replace(lower(trim(nm.source)), '-', '_'))
+SELECT * FROM o
+UNION ALL
+SELECT f.source, 'silent', f.source, 0 FROM feed_sources f
+WHERE f.source NOT IN (SELECT source FROM s WHERE source IS NOT NULL)
+"""
