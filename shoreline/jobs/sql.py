@@ -1,6 +1,6 @@
-"""SQL building blocks for the reference queries that check the jobs.
+"""SQL building blocks for the DuckDB queries that check the jobs.
 
-The reference queries are written for DuckDB over the input tables
+The checking queries are written for DuckDB over the input tables
 registered as views under their names. These fragments state the lake's
 time rule in that dialect: ISO-8601 text only, no offset meaning UTC.
 """

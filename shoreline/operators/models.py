@@ -71,8 +71,8 @@ def classify_missing_messages(records: DataFrame, holdout_pattern: str = "[012]$
                                                 F.col("message").alias("baseline")))
     overall = train.groupBy("message").agg(n_rows().alias("n")).orderBy(
         F.col("n").desc(), "message").first()["message"]
-    judged = scored.join(majority, scored["source"].eqNullSafe(majority["_s"]), "left")
-    stats = judged.agg(
+    compared = scored.join(majority, scored["source"].eqNullSafe(majority["_s"]), "left")
+    stats = compared.agg(
         F.avg((F.col("predicted_message") == F.col("message")).cast("double")).alias("accuracy"),
         F.avg((F.coalesce("baseline", F.lit(overall)) == F.col("message")).cast("double"))
         .alias("baseline_accuracy"),
