@@ -15,13 +15,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, NumericType, StringType
+from pyspark.sql.types import DataType, NumericType, StringType, TimestampType
 
 ISO_TIMESTAMP_PATTERN = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    r"([T ][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?)?$"
+    r"([T ][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?)?\z"
 )
-_HAS_OFFSET = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
+_HAS_OFFSET = r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
 _MICROS_PER_DAY = 86_400_000_000
 _MICROS_PER_HOUR = 3_600_000_000
 
@@ -41,18 +41,21 @@ def iso_instant(text: Column | str) -> Column:
     return F.when(t.rlike(ISO_TIMESTAMP_PATTERN), F.try_to_timestamp(explicit))
 
 
+def _whole(micros: Column, unit: int) -> Column:
+    """Whole units in ``micros``, rounded down, in integer arithmetic."""
+    return F.call_function("div", micros - F.pmod(micros, F.lit(unit)), F.lit(unit))
+
+
 def utc_date(ts: Column | str) -> Column:
     """The UTC calendar date of an instant."""
     micros = F.unix_micros(_col(ts))
-    days = F.floor(micros / F.lit(float(_MICROS_PER_DAY))).cast("int")
-    return F.date_from_unix_date(days)
+    return F.date_from_unix_date(_whole(micros, _MICROS_PER_DAY).cast("int"))
 
 
 def utc_hour(ts: Column | str) -> Column:
     """An instant truncated to its whole UTC hour."""
     micros = F.unix_micros(_col(ts))
-    hours = F.floor(micros / F.lit(float(_MICROS_PER_HOUR)))
-    return F.timestamp_micros(hours * F.lit(_MICROS_PER_HOUR))
+    return F.timestamp_micros(_whole(micros, _MICROS_PER_HOUR) * F.lit(_MICROS_PER_HOUR))
 
 
 def event_instant(column: Column | str, data_type: DataType | None = None) -> Column:
@@ -64,6 +67,8 @@ def event_instant(column: Column | str, data_type: DataType | None = None) -> Co
     c = _col(column)
     if data_type is not None and isinstance(data_type, NumericType):
         return F.timestamp_seconds(c.cast("double"))
+    if isinstance(data_type, TimestampType):
+        return c
     if data_type is not None and not isinstance(data_type, StringType):
         c = c.cast("string")
     return iso_instant(c)
@@ -83,7 +88,7 @@ def year_partition_date(year_text: Column | str) -> Column:
     its own date; ``860``, ``1999.0`` and ``1880-06-15`` give NULL.
     """
     padded = F.concat(_col(year_text).cast("string"), F.lit("-01-01"))
-    ok = padded.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(T|$)")
+    ok = padded.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(T|\z)")
     parsed = F.try_to_timestamp(F.substring(padded, 1, 10), F.lit("yyyy-MM-dd"))
     return F.when(ok, F.to_date(parsed))
 

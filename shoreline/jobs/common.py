@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoreline.operators.staging import stage
-from shoreline.sources.landing import EVENT_KINDS, land_event_objects
+from shoreline.sources.landing import land_event_objects
 from shoreline.sources.tables import read_table
 
 STAGING_COLUMNS = ["event_id", "event_ts", "message", "payload", "raw_blob", "source", "dt"]
@@ -31,8 +31,11 @@ def staged_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage(table(spark, data_dir, "event_records"))
 
 
-def event_landings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return table(spark, data_dir, "landings").where(F.col("kind").isin(*EVENT_KINDS))
+def arrival_waves(landings: DataFrame, n: int) -> DataFrame:
+    """Landings with ``wave``, from 1 to ``n``: about equal parts in order of arrival."""
+    at = F.unix_micros("landed_at").cast("double")
+    cuts = landings.select(at.alias("at")).approxQuantile("at", [i / n for i in range(1, n)], 0.001)
+    return landings.withColumn("wave", sum([(at > cut).cast("int") for cut in cuts], F.lit(1)))
 
 
 def land_events(spark: SparkSession, data_dir: str, raw_root: str,

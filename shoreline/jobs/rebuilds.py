@@ -6,12 +6,12 @@ let the remaining landings arrive, the way a running lake sees them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoreline.functions.time import iso_date_text, iso_instant
 from shoreline.jobs.sql import EVENT_DT, EVENT_KINDS_SQL, STAGING_SQL
-from shoreline.jobs.common import STAGING_COLUMNS, land_events, table
+from shoreline.jobs.common import STAGING_COLUMNS, arrival_waves, land_events, table
 from shoreline.operators.archive import latest_by_key
 from shoreline.operators.curation import summarize
 from shoreline.operators.staging import stage
@@ -43,7 +43,7 @@ def restage_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_run_folder(spark, "restage_date_range")
     early, late = _split(_event_landings(spark, data_dir), RESTAGE_CUTOFF)
     schema = land_events(spark, data_dir, f"{root}/raw", early)
-    zones.raw_to_staging(spark, f"{root}/raw", f"{root}/staging", schema)
+    zones.raw_to_staging(spark, f"{root}/raw", f"{root}/staging", schema, keep_malformed=False)
     land_events(spark, data_dir, f"{root}/raw", late)
     restaged = maintenance.restage_dates(spark, f"{root}/raw", f"{root}/staging",
                                          RESTAGE_START, RESTAGE_END, schema)
@@ -56,7 +56,7 @@ def incremental_partition_refresh(spark: SparkSession, data_dir: str) -> DataFra
     root = new_run_folder(spark, "incremental_partition_refresh")
     early, late = _split(_event_landings(spark, data_dir), REFRESH_CUTOFF)
     schema = land_events(spark, data_dir, f"{root}/raw", early)
-    zones.raw_to_staging(spark, f"{root}/raw", f"{root}/staging", schema)
+    zones.raw_to_staging(spark, f"{root}/raw", f"{root}/staging", schema, keep_malformed=False)
     land_events(spark, data_dir, f"{root}/raw", late)
     refreshed = maintenance.refresh_partitions(spark, f"{root}/raw", f"{root}/staging",
                                                current_landings(late), schema)
@@ -69,9 +69,9 @@ def staging_rebuild_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     landings = _event_landings(spark, data_dir)
     early, _ = _split(landings, REBUILD_CUTOFF)
     schema = land_events(spark, data_dir, f"{root}/raw_before", early)
-    before = zones.raw_to_staging(spark, f"{root}/raw_before", f"{root}/staging_before", schema)
+    before = zones.raw_to_staging(spark, f"{root}/raw_before", f"{root}/staging_before", schema, keep_malformed=False)
     land_events(spark, data_dir, f"{root}/raw_after", landings)
-    after = zones.raw_to_staging(spark, f"{root}/raw_after", f"{root}/staging_after", schema)
+    after = zones.raw_to_staging(spark, f"{root}/raw_after", f"{root}/staging_after", schema, keep_malformed=False)
     return rebuild_diff(before, after)
 
 
@@ -95,7 +95,7 @@ def zone_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per date, record counts in raw, staging and curated after a full rebuild."""
     root = new_run_folder(spark, "zone_reconciliation")
     schema = land_events(spark, data_dir, f"{root}/raw")
-    staging = zones.raw_to_staging(spark, f"{root}/raw", f"{root}/staging", schema)
+    staging = zones.raw_to_staging(spark, f"{root}/raw", f"{root}/staging", schema, keep_malformed=False)
     curated = zones.staging_to_curated(spark, f"{root}/staging", f"{root}/curated")
     raw = (table(spark, data_dir, "event_records").groupBy(iso_date_text("timestamp").alias("dt"))
            .agg(n_rows().alias("raw_rows")))
@@ -138,32 +138,24 @@ def staging_dedup_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_zone(spark, path).select(*DEDUP_COLUMNS)
 
 
-MERGE_BATCHES = 4
-
-
-def _arrival_batches(landings: DataFrame, n: int) -> DataFrame:
-    order = Window.orderBy("landed_at", "landing_id")
-    return landings.withColumn("_batch", F.ntile(n).over(order)).select("landing_id", "_batch")
+MERGE_WAVES = 4
 
 
 def staging_upsert_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge event landings, in arrival order, into a table keyed by event id."""
     rows = _landed_events(spark, data_dir).where(F.col("event_id") != "").select(*DEDUP_COLUMNS)
-    batches = _arrival_batches(_event_landings(spark, data_dir), MERGE_BATCHES)
     keyed = KeyedTable(spark, f"{new_run_folder(spark, 'staging_upsert_merge')}/table",
-                       "event_id", ["landed_at", "landing_id"], partition_column="dt")
-    return merge_in_batches(keyed, rows, batches, DEDUP_COLUMNS)
-
-
-def merge_in_batches(keyed: KeyedTable, rows: DataFrame, batches: DataFrame,
-                     columns: list[str]) -> DataFrame:
-    """Merge ``rows`` batch by batch (``batches`` maps landing_id to a batch
-    number); batches already merged are skipped, so reruns resume."""
-    tagged = rows.join(batches, "landing_id")
-    numbers = sorted(r._batch for r in batches.select("_batch").distinct().collect())
-    for b in numbers:
-        keyed.merge(tagged.where(F.col("_batch") == b).drop("_batch").select(*columns),
-                    f"batch-{b:05d}")
+                       "event_id", ["landed_at", "landing_id"])
+    return merge_in_waves(keyed, rows, _event_landings(spark, data_dir), DEDUP_COLUMNS)
+
+
+def merge_in_waves(keyed: KeyedTable, rows: DataFrame, landings: DataFrame,
+                   columns: list[str]) -> DataFrame:
+    """Merge the landings' rows in order of arrival; landings merged before
+    are skipped, so reruns resume and later landings are added."""
+    tagged = rows.join(arrival_waves(landings, MERGE_WAVES).select("landing_id", "wave"), "landing_id")
+    for wave in range(1, MERGE_WAVES + 1):
+        keyed.merge(tagged.where(F.col("wave") == wave).select(*columns))
     return keyed.read().select(*columns)
 
 
@@ -176,10 +168,9 @@ def archive_upsert_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     landings = table(spark, data_dir, "landings").select("landing_id", "landed_at")
     rows = table(spark, data_dir, "year_records").join(landings, "landing_id").select(*ARCHIVE_COLUMNS)
     ids = rows.select("landing_id").distinct()
-    batches = _arrival_batches(landings.join(ids, "landing_id"), MERGE_BATCHES)
     keyed = KeyedTable(spark, f"{new_run_folder(spark, 'archive_upsert_by_id')}/table",
                        "id", ["landed_at", "landing_id"])
-    return merge_in_batches(keyed, rows, batches, ARCHIVE_COLUMNS)
+    return merge_in_waves(keyed, rows, landings.join(ids, "landing_id"), ARCHIVE_COLUMNS)
 
 
 _TAGGED_SQL = f"""r AS (

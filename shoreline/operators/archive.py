@@ -14,7 +14,7 @@ from shoreline.functions.time import year_partition_date
 from shoreline.operators.sketches import nearest_rank
 from shoreline.operators.volumes import n_rows
 
-_MASS = r"^[+-]?[0-9]+([.][0-9]+)?$"
+_MASS = r"^[+-]?[0-9]+([.][0-9]+)?\z"
 
 
 def with_year_date(records: DataFrame) -> DataFrame:
@@ -46,8 +46,8 @@ def mass_by_category(records: DataFrame) -> DataFrame:
 
 def undated_year_problem(year) -> "F.Column":
     y = F.col(year) if isinstance(year, str) else year
-    return (F.when(y.isNull(), "missing").when(y.rlike(r"^[0-9]+[.][0-9]+$"), "decimal")
-            .when(y.rlike(r"^[0-9]{1,3}$"), "short_year").otherwise("other"))
+    return (F.when(y.isNull(), "missing").when(y.rlike(r"^[0-9]+[.][0-9]+\z"), "decimal")
+            .when(y.rlike(r"^[0-9]{1,3}\z"), "short_year").otherwise("other"))
 
 
 def undated_years(records: DataFrame) -> DataFrame:

@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoreline.functions.json import strict_json
+
 INGEST_ID = "_ingest_id"
 
 
 def is_json_array(body: Column | str) -> Column:
     """True when the text is one valid JSON array."""
     b = F.col(body) if isinstance(body, str) else body
-    v = F.try_parse_json(b)
+    v = strict_json(b)
     return v.isNotNull() & F.schema_of_variant(v).startswith("ARRAY")
 
 
@@ -20,9 +22,14 @@ def array_elements(docs: DataFrame, body: str = "body") -> DataFrame:
     (0-based, int) and ``element`` as compact JSON text. Invalid documents
     and empty arrays give no rows."""
     valid = docs.where(is_json_array(body))
-    return valid.select(*[c for c in docs.columns if c != body],
-                        F.posexplode(F.from_json(F.col(body), "array<string>"))
-                        .alias("pos", "element"))
+    pairs = F.arrays_zip(F.from_json(F.col(body), "array<string>").alias("text"),
+                         F.from_json(F.col(body), "array<variant>").alias("value"))
+    kind = F.schema_of_variant("_e.value")
+    # As strings, text elements lose their quotes and a null its name.
+    element = (F.when(F.col("_e.text").isNull(), "null")
+               .when(kind == "STRING", F.to_json("_e.value")).otherwise(F.col("_e.text")))
+    kept = [c for c in docs.columns if c != body]
+    return valid.select(*kept, F.posexplode(pairs).alias("pos", "_e")).select(*kept, "pos", element.alias("element"))
 
 
 def invalid_documents(docs: DataFrame, body: str = "body") -> DataFrame:

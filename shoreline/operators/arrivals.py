@@ -136,8 +136,14 @@ def heartbeat_gaps(records: DataFrame, feeds: DataFrame, k: float = 3.0) -> Data
              .where(F.col("event_time").isNotNull())
              .join(feeds.select("source", "expected_interval_s"), "source")
              .select("source", "expected_interval_s", "event_time").distinct())
-    w = Window.partitionBy("source").orderBy("event_time")
-    gaps = beats.withColumn("gap_end", F.lead("event_time").over(w)).where(F.col("gap_end").isNotNull())
+    # Each day is ordered on its own; its last beat looks to the next day with beats.
+    beats = beats.withColumn("_day", utc_date("event_time"))
+    starts = beats.groupBy("source", "_day").agg(F.min("event_time").alias("_start"))
+    next_start = F.lead("_start").over(Window.partitionBy("source").orderBy("_day"))
+    starts = starts.select("source", "_day", next_start.alias("_next"))
+    later = F.lead("event_time").over(Window.partitionBy("source", "_day").orderBy("event_time"))
+    gaps = (beats.withColumn("_later", later).join(starts, ["source", "_day"])
+            .withColumn("gap_end", F.coalesce("_later", "_next")).where(F.col("gap_end").isNotNull()))
     seconds = (F.unix_micros("gap_end") - F.unix_micros("event_time")) / F.lit(1e6)
     return (gaps.withColumn("gap_seconds", seconds)
             .where(F.col("gap_seconds") > k * F.col("expected_interval_s"))

@@ -49,7 +49,7 @@ def raw_blob_kind(blob) -> "F.Column":
     fragment (starts with ``{``) or other."""
     b = F.col(blob) if isinstance(blob, str) else blob
     return (F.when(b.isNull(), "null")
-            .when(b.rlike(r"^unparsed tail [0-9]+$"), "tail")
+            .when(b.rlike(r"^unparsed tail [0-9]+\z"), "tail")
             .when(b.startswith("trace "), "trace")
             .when(b.startswith("{"), "fragment")
             .otherwise("other"))
@@ -59,9 +59,9 @@ def raw_blob_profile(staged: DataFrame) -> DataFrame:
     """Per (source, blob kind): rows, the sum of tail numbers and longest blob."""
     kinded = staged.withColumn("kind", raw_blob_kind("raw_blob"))
     tail_number = F.when(F.col("kind") == "tail",
-                         F.regexp_extract("raw_blob", r"([0-9]+)$", 1).cast("decimal(38,0)"))
+                         F.regexp_extract("raw_blob", r"([0-9]+)\z", 1).try_cast("decimal(38,0)"))
     return kinded.groupBy("source", "kind").agg(
-        n_rows().alias("n_rows"), F.sum(tail_number).cast("bigint").alias("sum_tail"),
+        n_rows().alias("n_rows"), F.sum(tail_number).try_cast("bigint").alias("sum_tail"),
         F.max(F.length("raw_blob")).alias("max_chars"))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shoreline.functions.time import iso_date_text
 from shoreline.operators.volumes import n_rows
 
-_DIGITS = r"^[0-9]+$"
+_DIGITS = r"^[0-9]+\z"
 
 
 def timestamp_form(ts: Column | str) -> Column:
@@ -18,10 +18,10 @@ def timestamp_form(ts: Column | str) -> Column:
     base = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
     clock = r"[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?"
     return (F.when(t.isNull(), "null").when(F.length(t) == 0, "empty")
-            .when(t.rlike(base + "T" + clock + r"[+-][0-9]{2}:[0-9]{2}$"), "iso_offset")
-            .when(t.rlike(base + "T" + clock + "Z$"), "iso_z")
-            .when(t.rlike(base + " " + clock + "$"), "iso_space")
-            .when(t.rlike(base + "$"), "date_only")
+            .when(t.rlike(base + "T" + clock + r"[+-][0-9]{2}:[0-9]{2}\z"), "iso_offset")
+            .when(t.rlike(base + "T" + clock + r"Z\z"), "iso_z")
+            .when(t.rlike(base + " " + clock + r"\z"), "iso_space")
+            .when(t.rlike(base + r"\z"), "date_only")
             .when(t.rlike(_DIGITS), "epoch_digits")
             .otherwise("other"))
 
@@ -63,7 +63,7 @@ def duplicate_ids(records: DataFrame, key: str = "event_id",
 
 
 def normalize_source(c: Column) -> Column:
-    return F.regexp_replace(F.lower(F.trim(c)), "-", "_")
+    return F.regexp_replace(F.lower(F.regexp_replace(c, r"\A\s+|\s+\z", "")), "-", "_")
 
 
 def feed_registry_check(records: DataFrame, feeds: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
@@ -51,6 +52,17 @@ def ensure_database(spark: SparkSession, database: str, location: str) -> None:
               f"LOCATION '{location}'")
 
 
+def type_ddl(data_type: DataType) -> str:
+    """A type in SQL, with the names of nested fields quoted."""
+    if isinstance(data_type, StructType):
+        return "STRUCT<" + ", ".join(f"`{f.name.replace('`', '``')}`: {type_ddl(f.dataType)}" for f in data_type) + ">"
+    if isinstance(data_type, ArrayType):
+        return f"ARRAY<{type_ddl(data_type.elementType)}>"
+    if isinstance(data_type, MapType):
+        return f"MAP<{type_ddl(data_type.keyType)}, {type_ddl(data_type.valueType)}>"
+    return data_type.simpleString()
+
+
 def register_zone(spark: SparkSession, database: str, name: str, path: str,
                   partition_column: str = "dt") -> None:
     """Make a partitioned Parquet zone queryable as ``database.name``.
@@ -63,7 +75,7 @@ def register_zone(spark: SparkSession, database: str, name: str, path: str,
     """
     zone = spark.read.parquet(path)
     fields = [f for f in zone.schema.fields if f.name != partition_column]
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
+    columns = ", ".join(f"`{f.name}` {type_ddl(f.dataType)}" for f in fields)
     table = f"{_identifier(database)}.{_identifier(name)}"
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     spark.sql(f"CREATE TABLE {table} ({columns}, `{partition_column}` DATE) "

@@ -1,12 +1,11 @@
-"""Keyed tables refreshed by merges (upserts) on plain Parquet.
+"""Tables with one current row per key, refreshed by merging new landings.
 
-A keyed table keeps one row per key: the row from the latest landing. Each
-merge writes a new version folder holding the merged rows and then records
-the version in a small commit log; readers always read the newest committed
-version, so the table stays readable while a merge runs, and a merge that
-died before its commit leaves no trace. Every merge names the batch it
-applies; a batch already in the log is skipped, so a restarted run resumes
-after the last merged batch and never applies one twice.
+Keys are hashed into a fixed number of buckets. A merge reads and rewrites
+only the buckets its keys fall in, as a new version beside the old ones, and
+then commits: the log names the buckets of each version, and a reader takes
+the newest version of each bucket. The landings merged so far are stored with
+each version, so a landing is merged exactly once however the arrivals are
+grouped, and a merge that died before its commit leaves no trace.
 """
 
 from __future__ import annotations
@@ -15,56 +14,53 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoreline.operators.archive import latest_by_key
+from shoreline.sources.tables import rows_or_none
 
 
 class KeyedTable:
-    """A merge-refreshed table at ``path`` keyed by ``key``.
+    """A table at ``path`` keyed by ``key``.
 
-    ``order`` names the columns that decide which row of a key is newest
-    (for landings: ``landed_at`` then ``landing_id``). ``partition_column``
-    optionally partitions each version folder.
+    ``order`` names the columns that decide which row of a key is newest (for
+    landings: ``landed_at`` then ``landing_id``). ``buckets`` is fixed when
+    the table is created; aim at buckets of about a gigabyte.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str, order: list[str],
-                 partition_column: str | None = None):
-        self.spark, self.path, self.key, self.order = spark, path.rstrip("/"), key, order
-        self.partition_column = partition_column
+    def __init__(self, spark: SparkSession, path: str, key: str, order: list[str], buckets: int = 16):
+        self.spark, self.path, self.key, self.order, self.buckets = spark, path.rstrip("/"), key, order, buckets
 
-    def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema("version long, batch string").json(f"{self.path}/_log")
-        except Exception as exc:  # no commit yet
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
-            raise
-
-    def committed(self) -> list[tuple[int, str]]:
-        """(version, batch) of every commit, oldest first; the log is tiny."""
-        log = self._log()
+    def committed(self) -> dict[int, int]:
+        """The newest version of each bucket."""
+        log = rows_or_none(self.spark, f"{self.path}/_log", "version long, bucket int")
         if log is None:
-            return []
-        return sorted((r.version, r.batch) for r in log.collect())
+            return {}
+        return {r.bucket: r.version for r in log.groupBy("bucket").agg(F.max("version").alias("version")).collect()}
 
-    def read(self) -> DataFrame | None:
-        """The newest committed version, or None before the first merge."""
-        commits = self.committed()
-        if not commits:
+    def _read(self, versions: dict[int, int]) -> DataFrame | None:
+        if not versions:
             return None
-        return self.spark.read.parquet(f"{self.path}/v={commits[-1][0]}")
+        folders = [f"{self.path}/version={v}/bucket={b}" for b, v in versions.items()]
+        return self.spark.read.option("basePath", self.path).parquet(*folders).drop("version")
+
+    def read(self) -> DataFrame | None:
+        """The current rows, or None before the first merge."""
+        current = self._read(self.committed())
+        return None if current is None else current.drop("bucket")
 
-    def merge(self, batch: DataFrame, batch_name: str) -> bool:
-        """Upsert ``batch``; returns False when the batch was merged before."""
-        commits = self.committed()
-        if batch_name in {b for _, b in commits}:
+    def merge(self, rows: DataFrame) -> bool:
+        """Upsert the rows of landings not merged before; False if there are none."""
+        versions = self.committed()
+        version = max(versions.values(), default=-1) + 1
+        merged = rows_or_none(self.spark, f"{self.path}/_landings", "landing_id long, version long")
+        if merged is not None:
+            rows = rows.join(merged.where(F.col("version") < version).select("landing_id"), "landing_id", "left_anti").select(rows.columns)
+        rows = rows.withColumn("bucket", F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int"))
+        touched = [r.bucket for r in rows.select("bucket").distinct().collect()]
+        if not touched:
             return False
-        version = commits[-1][0] + 1 if commits else 0
-        current = self.read()
-        rows = batch if current is None else current.unionByName(batch.select(*current.columns))
-        merged = latest_by_key(rows, self.key, self.order)
-        writer = merged.write.mode("overwrite")
-        if self.partition_column:
-            writer = writer.partitionBy(self.partition_column)
-        writer.parquet(f"{self.path}/v={version}")
-        (self.spark.createDataFrame([(version, batch_name)], "version long, batch string")
-         .coalesce(1).write.mode("append").json(f"{self.path}/_log"))
+        current = self._read({b: versions[b] for b in touched if b in versions})
+        (latest_by_key(rows if current is None else rows.unionByName(current), self.key, self.order)
+         .write.mode("overwrite").partitionBy("bucket").parquet(f"{self.path}/version={version}"))
+        rows.select("landing_id").distinct().write.mode("overwrite").parquet(f"{self.path}/_landings/version={version}")
+        (self.spark.createDataFrame([(version, b) for b in touched], "version long, bucket int")
+         .coalesce(1).write.mode("append").parquet(f"{self.path}/_log"))
         return True

@@ -54,22 +54,26 @@ def compact_zone(spark: SparkSession, path: str, target: str,
     return read_zone(spark, target)
 
 
-def _stage_raw(raw: DataFrame, schema: StructType | None) -> DataFrame:
-    if schema is not None and CORRUPT_COLUMN not in schema.fieldNames() \
-            and CORRUPT_COLUMN in raw.columns:
-        raw = raw.drop(CORRUPT_COLUMN)
-    return stage(raw)
+def _staged_like(spark: SparkSession, raw_path: str, staging: DataFrame, schema: StructType | None) -> DataFrame:
+    """The whole raw zone staged, with the columns the staging zone has."""
+    staged = stage(read_jsonl(spark, raw_path, schema))
+    return staged if CORRUPT_COLUMN in staging.columns else staged.drop(CORRUPT_COLUMN)
 
 
 def restage_dates(spark: SparkSession, raw_path: str, staging_path: str,
                   start: _dt.date | str, end: _dt.date | str,
                   schema: StructType | None = None) -> DataFrame:
     """Rebuild the staging partitions from ``start`` to ``end`` (inclusive)
-    from the whole raw zone; every other partition keeps its files."""
-    staged = _stage_raw(read_jsonl(spark, raw_path, schema), schema)
-    in_range = staged.where(F.col("dt").between(F.lit(start).cast("date"),
-                                                F.lit(end).cast("date")))
-    write_zone(in_range, staging_path, replace="partitions")
+    from the whole raw zone; every other partition keeps its files. A date
+    that the raw zone no longer holds ends up empty."""
+    staging = read_zone(spark, staging_path)
+    within = F.col("dt").between(F.lit(start).cast("date"), F.lit(end).cast("date"))
+    before = {r.dt for r in staging.where(within).select("dt").distinct().collect()}
+    write_zone(_staged_like(spark, raw_path, staging, schema).where(within), staging_path,
+               replace="partitions", inputs=[raw_path])
+    after = _staged_like(spark, raw_path, staging, schema).where(within).select("dt").distinct()
+    for date in sorted(before - {r.dt for r in after.collect()}):  # at most one per day of the range
+        staging.drop("dt").limit(0).write.mode("overwrite").parquet(f"{staging_path}/dt={date}")
     return read_zone(spark, staging_path)
 
 
@@ -77,29 +81,24 @@ def read_raw_objects(spark: SparkSession, raw_path: str, keys: DataFrame,
                      schema: StructType) -> DataFrame:
     """Records of the raw objects whose keys are listed in ``keys``.
 
-    The raw zone is read with its key folders as a partition column and
-    semi-joined with the (small) key list, so Spark prunes the folders of
-    every other object before reading.
+    The raw zone is read with its key folders as a partition column, so when
+    the key list is small Spark prunes the folders of every other object.
     """
     full = StructType(list(schema.fields)).add(KEY_COLUMN, "string")
     raw = spark.read.schema(full).option("basePath", raw_path).json(raw_path)
-    return raw.join(F.broadcast(keys.select(KEY_COLUMN).distinct()), KEY_COLUMN, "left_semi")
+    return raw.join(keys.select(KEY_COLUMN).distinct(), KEY_COLUMN, "left_semi")
 
 
 def refresh_partitions(spark: SparkSession, raw_path: str, staging_path: str,
                        new_keys: DataFrame, schema: StructType) -> DataFrame:
     """Restage exactly the dates that the objects in ``new_keys`` touch.
 
-    Each touched date is rebuilt from its current staging rows plus the new
-    records; dates without new records keep their files. The rebuilt
-    partitions are checkpointed before the overwrite, because they are read
-    from the zone being replaced.
+    Each touched date is rebuilt from the raw zone, old and new records alike,
+    so repeating a refresh changes nothing; other dates keep their files.
     """
     new_rows = stage(read_raw_objects(spark, raw_path, new_keys, schema).drop(KEY_COLUMN))
-    touched = new_rows.select("dt").distinct()
-    staging = read_zone(spark, staging_path)
-    old_rows = staging.join(F.broadcast(touched), staging["dt"].eqNullSafe(touched["dt"]),
-                            "left_semi")
-    rebuilt = old_rows.unionByName(new_rows.select(*staging.columns)).checkpoint()
-    write_zone(rebuilt, staging_path, replace="partitions")
+    touched = new_rows.select(F.col("dt").alias("_d")).distinct()  # one row per date
+    staged = _staged_like(spark, raw_path, read_zone(spark, staging_path), schema)
+    rebuilt = staged.join(touched, staged["dt"].eqNullSafe(touched["_d"]), "left_semi")
+    write_zone(rebuilt, staging_path, replace="partitions", inputs=[raw_path])
     return read_zone(spark, staging_path)

@@ -9,29 +9,37 @@ partition folder and read back as NULL.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def _check_paths(df: DataFrame, path: str) -> None:
-    target = path.rstrip("/")
-    for source in df.inputFiles():
-        if source.rstrip("/").startswith(target + "/") or source == target:
+def _plain(path: str) -> str:
+    return re.sub(r"\Afile:/*", "/", path).rstrip("/") + "/"
+
+
+def _check_inputs(path: str, inputs: Sequence[str]) -> None:
+    target = _plain(path)
+    for source in map(_plain, inputs):
+        if source.startswith(target) or target.startswith(source):
             raise ValueError(f"refusing to overwrite {path}: it is an input")
 
 
 def write_zone(df: DataFrame, path: str, partition_column: str = "dt",
-               replace: str = "all") -> None:
+               replace: str = "all", inputs: Sequence[str] = ()) -> None:
     """Write ``df`` as a partitioned zone.
 
     ``replace="all"`` replaces the whole zone; ``replace="partitions"``
     replaces only the partitions present in ``df`` and keeps the others.
     Rows are rebalanced on the partition column first: adaptive execution
     then merges small partitions and splits a large one, so each date gets
-    few files and one hot date does not fall to a single task.
+    few files and one hot date does not fall to a single task. ``inputs`` names
+    the folders that ``df`` is read from; overlapping ``path`` is an error.
     """
-    _check_paths(df, path)
+    _check_inputs(path, inputs)
     mode = "static" if replace == "all" else "dynamic"
     (df.hint("rebalance", partition_column)
        .write.mode("overwrite")
