@@ -18,7 +18,6 @@ from shoreline.operators.volumes import gap_free_daily, n_rows
 
 MESSAGE_LABELS = ("heartbeat", "order_created", "inventory_sync", "payment_failed",
                   "rate_limit_near", "unknown_payload_shape")
-TAGS_SEEN = "tags_seen"
 
 
 def message_features(records: DataFrame) -> DataFrame:
@@ -84,35 +83,49 @@ def classify_missing_messages(records: DataFrame, holdout_pattern: str = "[012]$
     return predictions, stats
 
 
-def forecast_daily_volume(staged: DataFrame, horizon_days: int = 28) -> DataFrame:
-    """Per source: a least-squares linear trend over its gap-free daily
-    series, scaled by a day-of-week factor, for ``horizon_days`` past its last day.
+def _per_source(left: DataFrame, right: DataFrame, *more: str) -> DataFrame:
+    """Left join on ``source`` and ``more``; a NULL source is a source."""
+    keys = ("source", *more)
+    renamed = right.withColumnsRenamed({k: f"_{k}" for k in keys})
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    return left.join(renamed, same, "left").drop(*[f"_{k}" for k in keys])
+
+
+def extend_series(series: DataFrame, horizon_days: int) -> DataFrame:
+    """Continue each source's gap-free ``(source, dt, n_rows)`` by a linear
+    trend scaled by day-of-week factors.
 
     The fit uses only per-source sums, so it is one aggregation; day-of-week
     factors are a second, small one.
     """
-    series = gap_free_daily(staged).withColumn("x", F.datediff("dt", F.lit("2000-01-01")).cast("double")) \
-        .withColumn("y", F.col("n_rows").cast("double"))
+    x = F.datediff("dt", F.lit("2000-01-01")).cast("double")
+    series = series.withColumn("x", x).withColumn("y", F.col("n_rows").cast("double"))
     fit = series.groupBy("source").agg(
-        n_rows().alias("n"), F.sum("x").alias("sx"), F.sum("y").alias("sy"),
-        F.sum(F.col("x") * F.col("x")).alias("sxx"), F.sum(F.col("x") * F.col("y")).alias("sxy"),
-        F.max("dt").alias("last_dt"))
-    denom = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
-    fit = fit.withColumn("slope", F.when(denom != 0, (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy"))
-                                         / denom).otherwise(F.lit(0.0))) \
-        .withColumn("intercept", (F.col("sy") - F.col("slope") * F.col("sx")) / F.col("n"))
-    trend = F.greatest(F.col("intercept") + F.col("slope") * F.col("x"), F.lit(0.0))
-    with_trend = series.join(fit.select("source", "slope", "intercept"), "source") \
-        .withColumn("trend", trend).withColumn("dow", F.dayofweek("dt"))
-    dow = with_trend.groupBy("source", "dow").agg(
-        (F.sum("y") / F.greatest(F.sum("trend"), F.lit(1e-9))).alias("dow_factor"))
-    future = fit.select("source", "slope", "intercept", F.explode(
-        F.sequence(F.date_add("last_dt", 1), F.date_add("last_dt", horizon_days))).alias("dt"))
-    future = future.withColumn("x", F.datediff("dt", F.lit("2000-01-01")).cast("double")) \
-        .withColumn("trend", trend).withColumn("dow", F.dayofweek("dt"))
-    out = future.join(dow, ["source", "dow"], "left")
-    return out.select("source", "dt", "trend", F.coalesce("dow_factor", F.lit(1.0)).alias("dow_factor"),
-                      (F.col("trend") * F.coalesce("dow_factor", F.lit(1.0))).alias("forecast_rows"))
+        F.coalesce(F.regr_slope("y", "x"), F.lit(0.0)).alias("slope"),
+        F.avg("x").alias("mean_x"), F.avg("y").alias("mean_y"), F.max("dt").alias("last_dt"))
+    trend = F.greatest(F.col("mean_y") + F.col("slope") * (F.col("x") - F.col("mean_x")), F.lit(0.0))
+    dow = (_per_source(series, fit).withColumn("trend", trend).groupBy("source", F.dayofweek("dt").alias("dow"))
+           .agg((F.sum("y") / F.greatest(F.sum("trend"), F.lit(1e-9))).alias("dow_factor")))
+    future = (fit.withColumn("dt", F.explode(F.sequence(F.date_add("last_dt", 1), F.date_add("last_dt", horizon_days))))
+              .withColumn("x", x).withColumn("trend", trend).withColumn("dow", F.dayofweek("dt")))
+    factor = F.coalesce("dow_factor", F.lit(1.0))
+    return _per_source(future, dow, "dow").select(
+        "source", "dt", "trend", factor.alias("dow_factor"), (F.col("trend") * factor).alias("forecast_rows"))
+
+
+def forecast_daily_volume(staged: DataFrame, horizon_days: int = 28) -> DataFrame:
+    """Forecast each source's rows per day for ``horizon_days`` past its last day.
+
+    ``held_out_error`` says how far to trust it: the same forecast made without
+    the last ``horizon_days``, its absolute errors summed and divided by the
+    rows of those days. NULL for a source with no earlier days.
+    """
+    series = gap_free_daily(staged).select("source", F.col("dt").cast("date").alias("dt"), "n_rows")
+    last = series.groupBy("source").agg(F.date_sub(F.max("dt"), horizon_days).alias("cut"))
+    known = _per_source(series, last).where(F.col("dt") <= F.col("cut")).drop("cut")
+    errors = (_per_source(extend_series(known, horizon_days), series, "dt").groupBy("source")
+              .agg(F.try_divide(F.sum(F.abs(F.col("forecast_rows") - F.col("n_rows"))), F.sum("n_rows")).alias("held_out_error")))
+    return _per_source(extend_series(series, horizon_days), errors)
 
 
 def sku_profiles(staged: DataFrame, tags: list[str], regions: list[str]) -> DataFrame:
@@ -121,7 +134,7 @@ def sku_profiles(staged: DataFrame, tags: list[str], regions: list[str]) -> Data
     aggs = [n_rows().alias("n_rows"), F.avg(p["amount"]).alias("avg_amount")]
     aggs += [F.avg(F.coalesce(F.array_contains(p["tags"], t), F.lit(False)).cast("double"))
              .alias(f"tag_{i}") for i, t in enumerate(tags)]
-    aggs += [F.avg((p["region"] == r).cast("double")).alias(f"region_{i}") for i, r in enumerate(regions)]
+    aggs += [F.avg(p["region"].eqNullSafe(r).cast("double")).alias(f"region_{i}") for i, r in enumerate(regions)]
     aggs.append(F.avg(p["region"].isNull().cast("double")).alias("region_none"))
     return (staged.where(p["sku"].isNotNull()).groupBy(p["sku"].alias("sku")).agg(*aggs)
             .fillna(0.0))
