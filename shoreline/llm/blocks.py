@@ -22,6 +22,7 @@ from shoreline.llm.components import connected_components
 from shoreline.llm.storage import materialise
 
 PART_ROWS = 1000
+MOST_SENT = 2_000_000  # ids sent to every task, as 8-byte hashes
 
 
 class Groups:
@@ -52,6 +53,19 @@ def candidate_blocks(keys: DataFrame) -> DataFrame:
                        .union(hubs.select("id", F.col("id").alias("block"))), "blocks")
 
 
+def block_members(items: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Rows of ``items`` whose id lies in a block, give or take a hash collision.
+
+    While the list of ids is short it goes to every task, so the items outside
+    of all blocks, usually most of the corpus, are dropped before any shuffle.
+    A longer list is joined like any table.
+    """
+    hashes = blocks.select(F.xxhash64("id").alias("sent"))
+    if blocks.count() <= MOST_SENT:
+        hashes = F.broadcast(hashes)
+    return items.join(hashes, F.xxhash64("id") == F.col("sent"), "left_semi")
+
+
 def verified_links(items: DataFrame, blocks: DataFrame,
                    verify: Callable[[list, Groups], list[tuple[int, int]]],
                    part_rows: int = PART_ROWS) -> DataFrame:
@@ -62,7 +76,7 @@ def verified_links(items: DataFrame, blocks: DataFrame,
     it may skip pairs that ``groups`` already joins.
     """
     sizes = blocks.groupBy("block").agg(F.count(F.lit(1)).alias("members"))
-    placed = materialise(items.join(blocks, "id").join(sizes, "block")
+    placed = materialise(block_members(items, blocks).join(blocks, "id").join(sizes, "block")
                          .withColumn("parts", F.ceil(F.col("members") / part_rows).cast("int")), "members")
     total = blocks.count()
     spread = max(1, total // part_rows)
