@@ -24,7 +24,7 @@ from shoreline.llm.storage import materialise
 
 GRAM = 40
 STEP = 1 << 18  # bytes of a text hashed at once
-MOST_CONTEXTS = 1000  # contexts of one anchor that a task gathers
+MOST_CONTEXTS = 20_000  # contexts of one anchor that a task gathers, 7 MB of text
 BASE = 0x9E3779B97F4A7C15
 
 
