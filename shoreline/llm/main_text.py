@@ -30,6 +30,20 @@ INLINE_TAGS = {"a", "abbr", "b", "bdi", "bdo", "br", "cite", "code", "data", "de
                "i", "img", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike",
                "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
+HEAD_TAGS = {"base", "link", "meta", "noscript", "script", "style", "template", "title"}
+ENDS_PARAGRAPH = {"address", "article", "aside", "blockquote", "center", "details", "dialog", "dir", "div", "dl",
+                  "fieldset", "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header",
+                  "hgroup", "hr", "li", "dd", "dt", "main", "menu", "nav", "ol", "p", "pre", "search", "section",
+                  "summary", "table", "ul"}
+CELLS, ROWS = {"td", "th"}, {"td", "th", "tr"}
+GROUPS = ROWS | {"caption", "colgroup", "tbody", "tfoot", "thead"}
+IN_TABLE, IN_FLOW = {"table", "template"}, {"button", "caption", "object", "table", "td", "template", "th"}
+IN_LIST = IN_FLOW | {"dl", "menu", "ol", "ul"}
+# Start tag: the open elements it ends, and those beyond which it ends nothing.
+IMPLIED_ENDS = {"li": ({"li"}, IN_LIST), "dt": ({"dd", "dt"}, IN_LIST), "dd": ({"dd", "dt"}, IN_LIST),
+                "option": ({"option"}, {"select"}), "optgroup": ({"optgroup", "option"}, {"select"}),
+                "td": (CELLS, IN_TABLE), "th": (CELLS, IN_TABLE), "tr": (ROWS, IN_TABLE),
+                "tbody": (GROUPS, IN_TABLE), "tfoot": (GROUPS, IN_TABLE), "thead": (GROUPS, IN_TABLE)}
 REGION_TAGS = {"article", "body", "div", "main", "section", "table", "td"}
 
 
@@ -48,9 +62,28 @@ class PageLines(HTMLParser):
             self.lines.append((self.open[-1][2], len(text) / self.tags, text))
         self.tags, self.parts = 1, []
 
+    def end_open(self, ended: set[str], beyond: set[str]):
+        """Close the outermost open element of ``ended`` that lies inside all of ``beyond``."""
+        cut = None
+        for depth in range(len(self.open) - 1, 0, -1):
+            if self.open[depth][0] in ended:
+                cut = depth
+            elif self.open[depth][0] in beyond:
+                break
+        if cut is not None:
+            del self.open[cut:]
+
     def handle_starttag(self, tag, attrs):
         if tag not in INLINE_TAGS:
             self.end_line()
+        # HTML lets authors leave out these end tags; what follows is a sibling, not a child.
+        if self.open[-1][0] == "head" and tag not in HEAD_TAGS:
+            self.end_line()
+            self.open.pop()
+        if tag in IMPLIED_ENDS:
+            self.end_open(*IMPLIED_ENDS[tag])
+        if tag in ENDS_PARAGRAPH:
+            self.end_open({"p"}, IN_FLOW)
         self.tags += 1
         if tag == "br":
             self.parts.append(" ")

@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from shoreline.llm.main_text import extract_main_text
+from shoreline.llm.main_text import extract_main_text, main_text
 from shoreline.llm.url_filter import judge_urls
 from shoreline.llm.vector_links import dual_walk, unit, vector_near_duplicates
 
@@ -49,6 +49,22 @@ def test_main_text(spark):
     assert [got[i].n_chars for i in range(7)] == [len(t) for t in want]
 
 
+def test_main_text_with_end_tags_left_out():
+    # Invented pages.
+    body = "Body text of the story, which is long enough to count as such."
+    pages = {
+        f"<article><p class='notice'>Updated<p>{body}</article>": body,
+        f"<article><p class='notice'>Updated<div>{body}</div></article>": body,
+        f"<article><ul><li class='ad'>Buy<li>{body}</ul></article>": body,
+        f"<article><ul><li>{body}<ul><li class='ad'>Buy</ul><li>{body}</ul></article>": f"{body}\n\n{body}",
+        f"<article><dl><dt class='promo'>Buy<dd>{body}</dl></article>": body,
+        f"<article><table><tr class='ad'><td>Buy<tr><td class='ad'>Now<td>{body}</table></article>": body,
+        f"<html><head><title>T</title><body><p>{body}": body,
+        f"<article><div class='ad'><p>Buy<p>Now</div><p>{body}</article>": body,
+    }
+    assert {page: main_text(page) for page in pages} == pages
+
+
 def clustered(rng):
     centres = unit(rng.normal(size=(6, 16)))
     near = [centres[k] + rng.normal(size=(n, 16)) * s for k, (n, s) in enumerate([(200, .01), (100, .05), (90, .1), (9, .01), (70, .12), (1, .1)])]
