@@ -3,8 +3,9 @@
 A streaming parser turns each page into lines (blocks of text) with the
 number of tags met in each. The ratio of characters to tags, smoothed over
 neighbouring lines with a Gaussian, is high in articles and low in lists of
-links; regions of the page whose lines lie above a threshold are kept whole,
-so a short paragraph inside an article survives. Parts that are never article
+links. Regions of the page with lines above a threshold show where the article
+is; the element that holds it is then kept whole, so short paragraphs,
+sections and table cells inside an article survive. Parts that are never article
 text (menus, footers, forms, scripts, adverts, comments) are left out while
 parsing, by tag or by the words in their class, id or role.
 """
@@ -54,7 +55,8 @@ class PageLines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, bool, int]] = [("", False, 0)]  # tag, hidden, region
         self.lines: list[tuple[int, float, str]] = []
-        self.regions, self.tags, self.parts = 0, 1, []
+        self.regions: list[tuple[str, int]] = [("", 0)]  # tag and the region around it
+        self.tags, self.parts = 1, []
 
     def end_line(self):
         text = " ".join("".join(self.parts).split())
@@ -95,8 +97,8 @@ class PageLines(HTMLParser):
         names = {w for k, v in attrs if k in ("class", "id", "role") and v
                  for w in re.split(r"[^a-z]+", v.lower())}
         if tag in REGION_TAGS:
-            self.regions += 1
-            region = self.regions
+            self.regions.append((tag, region))
+            region = len(self.regions) - 1
         hidden = hidden or tag in HIDDEN_TAGS or (tag not in ("html", "body") and bool(names & HIDDEN_WORDS))
         self.open.append((tag, hidden, region))
 
@@ -123,11 +125,33 @@ def smoothed(values: np.ndarray, spread: float = 0.5, radius: int = 2) -> np.nda
     return full(values) / full(np.ones(len(values)))
 
 
+def content_regions(regions: list[tuple[str, int]], dense: set[int]) -> set[int]:
+    """The outermost regions to keep whole, given those with dense text.
+
+    A dense region stands for the outermost article or main element around it.
+    On a page that has neither, all dense regions stand for the smallest region
+    that holds them.
+    """
+    def around(region: int) -> list[int]:
+        path = [region]
+        while region:
+            region = regions[region][1]
+            path.append(region)
+        return path[::-1]
+
+    paths = [around(region) for region in dense]
+    named = [next((r for r in path if regions[r][0] in ("article", "main")), None) for path in paths]
+    if any(r is not None for r in named):
+        return {path[-1] if r is None else r for path, r in zip(paths, named)}
+    return {[same[0] for same in zip(*paths) if len(set(same)) == 1][-1]}
+
+
 def main_text(html: str | None, strictness: float = 0.5) -> str:
     """The article's blocks joined by blank lines; empty if the page has none.
 
-    Regions are kept when their best smoothed ratio reaches ``strictness``
-    times the page's mean ratio per character.
+    Text is dense where its smoothed ratio reaches ``strictness`` times the
+    page's mean ratio per character. Every visible block of the element that
+    holds the dense text is kept.
     """
     page = PageLines()
     page.feed(html or "")
@@ -139,7 +163,10 @@ def main_text(html: str | None, strictness: float = 0.5) -> str:
     ratios = smoothed(np.array([line[1] for line in page.lines]))
     sizes = np.array([len(line[2]) for line in page.lines], dtype=float)
     threshold = strictness * min((ratios * sizes).sum() / sizes.sum(), np.median(ratios) * 4)
-    kept = set(regions[ratios >= threshold])
+    kept = content_regions(page.regions, set(regions[ratios >= threshold].tolist()))
+    for region, (_, outer) in enumerate(page.regions):  # outer regions come first
+        if outer in kept:
+            kept.add(region)
     return "\n\n".join(text for region, _, text in page.lines if region in kept)
 
 

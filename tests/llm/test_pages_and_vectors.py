@@ -49,6 +49,19 @@ def test_main_text(spark):
     assert [got[i].n_chars for i in range(7)] == [len(t) for t in want]
 
 
+def test_main_text_keeps_short_parts_of_an_article():
+    # Invented pages.
+    long = "word " * 99 + "word."
+    links = "<div>" + "<a href='x'>link</a> " * 30 + "</div>"
+    inside = f"<h1>Title</h1><section><p>{long}</p></section><section><h2>Result</h2><p>It works.</p></section>" \
+             "<table><tr><td>1</td><td>2</td></tr></table>"
+    want = ["Title", long, "Result", "It works.", "1", "2"]
+    for tag in ("article", "main"):
+        assert main_text(f"<body>{links}<{tag}>{inside}</{tag}></body>").split("\n\n") == want
+    parts = f"<div><p>{long}</p></div><div>Short.</div><div><p>{long}</p></div>"
+    assert main_text(f"<body>{links}<div>{parts}</div></body>").split("\n\n") == [long, "Short.", long]
+
+
 def test_main_text_with_end_tags_left_out():
     # Invented pages.
     body = "Body text of the story, which is long enough to count as such."
