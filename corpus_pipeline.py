@@ -3,11 +3,16 @@
 Each stage takes ``(spark, docs, data_dir)`` and returns a DataFrame; its
 result is written as Parquet and read back as the next stage's ``docs``. All
 stages but the last return the columns they were given.
+
+Every row is a document of its own, also where ids are null or repeated: a
+stage numbers the rows first and matches its decisions by that number. Of
+documents that are copies or near copies the one with the smallest id stays,
+null last.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoreline.llm.exact_dedup import exact_duplicates
@@ -19,28 +24,46 @@ from shoreline.llm.storage import materialise
 from shoreline.sources.tables import read_table
 
 
+ROW = "row_number_in_stage"
+
+
+def place() -> Column:
+    """Sorts numbered rows by id, null last."""
+    return F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", ROW)
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number per row, written down so that it stays the same."""
+    return materialise(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality scorer accepts."""
-    kept = score_quality(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    rows = numbered(docs)
+    kept = score_quality(rows, id_column=ROW).where("kept")
+    return rows.join(kept, ROW, "left_semi").select(docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of equal texts."""
-    kept = exact_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    rows = numbered(docs)
+    kept = exact_duplicates(rows.select(place().alias("place"), "text"), id_column="place").where("kept")
+    return rows.join(kept.select(f"place.{ROW}"), ROW, "left_semi").select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group linked by shared five-word shingles."""
-    kept = near_duplicates(docs, words=5, percent=80).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    rows = numbered(docs)
+    groups = near_duplicates(rows, words=5, percent=80, id_column=ROW).join(rows.select(ROW, "doc_id"), ROW)
+    kept = groups.groupBy("component_id").agg(F.min(place()).alias("first")).select(f"first.{ROW}")
+    return rows.join(kept, ROW, "left_semi").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents as often as the mix takes them, in training order."""
-    plan = mix_sources(docs).select("doc_id", F.explode("positions").alias("position"))
-    return docs.join(plan, "doc_id").orderBy("position", "doc_id").select(docs.columns)
+    rows = numbered(docs)
+    plan = mix_sources(rows, id_column=ROW, order_columns=("doc_id", "text")).select(ROW, F.explode("positions").alias("position"))
+    return rows.join(plan, ROW).orderBy("position", "doc_id", ROW).select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -56,7 +56,7 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], slopes: tuple[flo
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3),
                 slopes: tuple[float, ...] = (-0.5, 0.0, 0.5), max_repeats: int = 3,
                 id_column: str = "doc_id", text_column: str = "text",
-                source_column: str = "source") -> DataFrame:
+                source_column: str = "source", order_columns: tuple[str, ...] = ()) -> DataFrame:
     """One row per document, in training order.
 
     Columns: id, ``size`` (words, 0 for null text), ``source_size``,
@@ -64,17 +64,19 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3),
     repeats counted), ``positions`` (one per copy, from 0 to 1) and
     ``position`` (the first copy's, null if not taken). Whole passes over a
     source are followed by a partial one that stops where the target is met,
-    within half a document. The order is a hash of the id, so reruns agree.
+    within half a document. The order is a hash of the id,
+    or of ``order_columns`` if given, so reruns agree.
     Empty documents take nothing but belong to every pass; a null source is a
     source. Repeated ids count as documents of their own.
     """
     sizes = materialise(docs.select(F.col(id_column).alias("id"), F.col(source_column).alias("source"),
-                                    word_count(F.col(text_column)).alias("size")), "sizes")
+                                    word_count(F.col(text_column)).alias("size"),
+                                    F.xxhash64(*(order_columns or (id_column,))).alias("order")), "sizes")
     buckets = max(16, math.ceil(sizes.count() / ROWS_PER_BUCKET))
     # Null-safe keys for joins and windows.
     key = ["key", "no_source"]
     keyed = lambda df: df.withColumn("key", F.coalesce("source", F.lit(""))).withColumn("no_source", F.col("source").isNull())
-    placed = keyed(sizes).withColumn("order", F.xxhash64("id")).withColumn(
+    placed = keyed(sizes).withColumn(
         "bucket", F.floor((F.shiftrightunsigned("order", 1) / float(2 ** 63)) * buckets))
     starts = placed.groupBy(*key, "bucket").agg(F.sum("size").alias("words"))
     earlier = Window.partitionBy(*key).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
