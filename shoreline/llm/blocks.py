@@ -4,9 +4,11 @@ Items that share a key are candidates. Groups joined by shared keys form
 blocks, so each item is shipped once, and a verifier looks for links inside a
 block. Large blocks are dealt to many tasks in two passes: first each part of
 the block is verified together with the block's first item, the hub, which
-links most of a large group of near copies at once; then the few items not
-linked with the hub visit every part. All pairs that can matter are covered:
-two items linked with the hub are in one component already.
+links most of a large group of near copies at once; then the items not linked
+with the hub, the guests, are dealt into parts of their own, and each part of
+guests meets every other part of the block, one pair of parts at a time. All
+pairs that can matter are covered: two items linked with the hub are in one
+component already. No task needs to hold more than two parts.
 """
 
 from __future__ import annotations
@@ -117,6 +119,15 @@ def verified_links(items: DataFrame, blocks: DataFrame,
     if large.isEmpty():
         return first.select("a", "b")
     inner = first.where("inside").select(F.col("a").alias("id")).distinct()
-    settled = large.join(inner, "id", "left_semi").withColumn("part", part.cast("int")).withColumn("inside", F.lit(True))
-    guests = large.join(inner, "id", "left_anti").withColumn("part", every).withColumn("inside", F.lit(False))
-    return first.select("a", "b").union(materialise(run(settled.unionByName(guests)), "links").select("a", "b"))
+    guests = large.join(inner, "id", "left_anti")
+    guest_parts = materialise(guests.groupBy("block").agg(F.ceil(F.count(F.lit(1)) / part_rows).cast("int").alias("guest_parts")), "guests")
+    # Parts of linked items are numbered from 0, those of guests from ``parts``.
+    last = F.col("parts") + F.col("guest_parts") - 1
+    own_guest = (F.col("parts") + F.pmod(F.xxhash64("id"), F.col("guest_parts"))).cast("int")
+    settled = (large.join(inner, "id", "left_semi").join(guest_parts, "block").withColumn("inside", F.lit(True))
+               .withColumn("own", part.cast("int")).withColumn("other", F.explode(F.sequence("parts", last))))
+    guests = (guests.join(guest_parts, "block").withColumn("inside", F.lit(False))
+              .withColumn("own", own_guest).withColumn("other", F.explode(F.sequence(F.lit(0), last))).where("own != other"))
+    pair = F.least("own", "other").cast("bigint") * (last + 1) + F.greatest("own", "other")
+    pairs = settled.unionByName(guests).withColumn("part", pair).drop("own", "other", "guest_parts")
+    return first.select("a", "b").union(materialise(run(pairs), "links").select("a", "b"))
