@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoreline.llm.exact_dedup import exact_duplicates
+from shoreline.llm.lexical_search import search
 from shoreline.llm.line_dedup import line_duplicates
 from shoreline.llm.main_text import extract_main_text
 from shoreline.llm.mixing import mix_sources
 from shoreline.llm.packing import pack_documents
+from shoreline.llm.phrases import collocations
 from shoreline.llm.quality import score_quality
 from shoreline.llm.repeats import remove_repeats
+from shoreline.llm.sequence_packing import pack_sequences
 from shoreline.llm.shingle_join import near_duplicates
 from shoreline.llm.url_filter import judge_urls
 from shoreline.llm import vector_links
@@ -70,3 +75,22 @@ def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article text of each page."""
     return extract_main_text(read_table(spark, data_dir, "pages"))
+
+
+def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest fixed phrases of each language."""
+    return collocations(read_table(spark, data_dir, "documents"))
+
+
+def token_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 1024-token training sequence that each piece of each document goes to.
+
+    The vocabulary lies in the folder that ``TOKENIZER_DIR`` names.
+    """
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return pack_sequences(read_table(spark, data_dir, "documents"), vocabulary)
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents most like each benchmark item, to look for leaked ones."""
+    return search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
