@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoreline.llm.storage import materialise
+from shoreline.llm.text import checksum_filter
 
 BLOCK_DOCS = 4096
 BUNDLE_QUERIES = 256
@@ -61,17 +62,6 @@ def query_terms(queries: DataFrame) -> DataFrame:
             .mapInPandas(split, "bundle int, place int, term string, times bigint"))
 
 
-def term_filter(terms: DataFrame) -> np.ndarray:
-    """A bit for the checksum of each term: half a megabyte, however many terms there are."""
-    checksum = F.pmod(F.crc32(F.col("term").cast("binary")), F.lit(FILTER_BITS)) + 1  # bitmaps number their bits from 1
-    chunks = (terms.groupBy(F.bitmap_bucket_number(checksum).alias("chunk"))
-              .agg(F.bitmap_construct_agg(F.bitmap_bit_position(checksum)).alias("bits")))
-    bits = np.zeros((FILTER_BITS // 32768, 4096), np.uint8)
-    for row in chunks.collect():
-        bits[row["chunk"] - 1] = np.frombuffer(row["bits"], np.uint8)
-    return np.unpackbits(bits.ravel(), bitorder="little").view(bool)
-
-
 def index_blocks(docs: DataFrame, wanted: np.ndarray) -> DataFrame:
     """Postings by block, and a row without term that lists the documents of each block.
 
@@ -143,7 +133,8 @@ def search(docs: DataFrame, queries: DataFrame, top: int = 20, id_column: str =
     asked = numbered_queries(queries.select(F.col(query_id_column).alias("query"), F.col(query_text_column).alias("text")))
     asked = materialise(asked, "queries")
     terms = materialise(query_terms(asked), "terms")
-    index = index_blocks(docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")), term_filter(terms))
+    wanted = np.unpackbits(checksum_filter(terms, "term", FILTER_BITS), bitorder="little").view(bool)
+    index = index_blocks(docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")), wanted)
     blocks, postings = index.where("term is null"), index.where("term is not null").drop("ids")
 
     length = F.explode("counts").alias("length")

@@ -7,6 +7,10 @@ positions near the end of a piece of text, where no full edge starts, leave
 their shorter rest as a correction. The count of any shorter phrase then is
 the flow through it: the weights of all edges and rests that begin with it.
 
+No frequent phrase holds a rare pair of words, so pieces of text also end
+between the words of rare pairs. That leaves few different edges to shuffle
+and changes no count of a frequent phrase.
+
 Where all flow of a node passes on to one next node, and that node gets no
 other, the two belong to one unary path. Such paths are compacted into the
 long fixed phrases that recur word for word.
@@ -14,21 +18,24 @@ long fixed phrases that recur word for word.
 
 from __future__ import annotations
 
-from string import ascii_lowercase, ascii_uppercase
+import zlib
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoreline.llm.storage import materialise
+from shoreline.llm.text import checksum_filter
 
 LONGEST = 4
-PIECE_ENDS = ".,;:!?\n\x0b\x0c\r"
-
-
-def words_in_pieces(text: Column) -> Column:
-    """Array of pieces, each an array of lower-cased words."""
-    plain = F.translate(text, ascii_uppercase + PIECE_ENDS + "\t", ascii_lowercase + "\n" * len(PIECE_ENDS) + " ")
-    return F.transform(F.split(plain, "\n"), lambda piece: F.array_remove(F.split(piece, " "), ""))
+STEP = 1 << 23  # bytes of text counted at once
+FILTER_BITS = 1 << 26
+# A-Z in lower case, ends of pieces as line breaks and tabs as spaces.
+FOLD = bytes(c + 32 if 65 <= c <= 90 else 10 if chr(c) in ".,;:!?\n\x0b\x0c\r" else 32 if c == 9 else c for c in range(256))
 
 
 def first_words(phrase: str, n: Column | int) -> Column:
@@ -39,22 +46,90 @@ def last_words(phrase: str, n: Column | int) -> Column:
     return first_words(phrase, -n)
 
 
+class Words:
+    """The words of a stretch of folded text, as codes, and which follow each other in a piece."""
+
+    def __init__(self, text: bytes):
+        data = np.frombuffer(text, np.uint8)
+        inside = (data != 32) & (data != 10)
+        bounds = np.flatnonzero(np.diff(inside, prepend=False, append=False))
+        starts, ends = bounds[::2], bounds[1::2]
+        offsets = np.concatenate([[0], np.cumsum(ends - starts)]).astype(np.int32)
+        words = pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(data[inside])).dictionary_encode()
+        self.codes, self.dictionary = words.indices.to_numpy().astype(np.int64), words.dictionary
+        piece = np.searchsorted(np.flatnonzero(data == 10), starts)
+        self.joined = np.append(piece[1:] == piece[:-1], False)[:len(starts)]
+
+    def phrases(self, at: np.ndarray, n: int) -> pa.Array:
+        """Text of the phrases of ``n`` words from the positions ``at``."""
+        return pc.binary_join_element_wise(*(self.dictionary.take(pa.array(self.codes[at + i])) for i in range(n)), " ")
+
+    def pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Positions where a pair of words starts, its number there, and of each different pair the first position and count."""
+        at = np.flatnonzero(self.joined)
+        _, first, number, count = np.unique(self.codes[at] * len(self.dictionary) + self.codes[at + 1],
+                                            return_index=True, return_inverse=True, return_counts=True)
+        return at, number, at[first], count
+
+
+def count_pairs(text: bytes) -> Iterator[tuple[pa.Array, int, np.ndarray]]:
+    words = Words(text)
+    _, _, first, count = words.pairs()
+    yield words.phrases(first, 2), 2, count
+
+
+def count_edges(text: bytes, frequent: np.ndarray) -> Iterator[tuple[pa.Array, int, np.ndarray]]:
+    """Edges, and the shorter rests before ends of pieces and rare pairs."""
+    words = Words(text)
+    at, number, first, _ = words.pairs()
+    checksums = np.fromiter((zlib.crc32(p.encode()) for p in words.phrases(first, 2).to_pylist()), np.int64, len(first)) % FILTER_BITS
+    kept = (frequent[checksums >> 3] >> (checksums & 7) & 1).astype(bool)[number]
+    at, number = at[kept], number[kept]
+    pair = np.full(len(words.codes) + LONGEST, -1)
+    pair[at] = number
+    follows = pair >= 0
+    size = np.ones(len(words.codes), int)
+    for i in range(1, LONGEST):
+        size += follows[:len(size)] & (size == i) & follows[i - 1:len(size) + i - 1]
+    codes = np.append(words.codes, np.zeros(LONGEST, int))
+    for n in range(1, LONGEST + 1):
+        at = np.flatnonzero(size == n)
+        begin = pair[at] if n > 1 else codes[at]
+        end = pair[at + 2] if n == 4 else codes[at + 2] if n == 3 else 0
+        _, first, count = np.unique(begin * len(codes) + end, return_index=True, return_counts=True)
+        yield words.phrases(at[first], n), n, count
+
+
+def counted(docs: DataFrame, count, *args) -> DataFrame:
+    """``(lang, phrase, words, f)``: what ``count`` finds in the texts of each language, summed up."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for lang, rows in batch.groupby("lang"):
+                text, start = "\n".join(rows["text"]).encode().translate(FOLD), 0
+                while start < len(text):
+                    end = text.find(b"\n", start + STEP)
+                    end = len(text) if end < 0 else end
+                    for phrases, words, f in count(text[start:end], *args):
+                        yield pd.DataFrame({"lang": lang, "phrase": phrases.to_pandas(), "words": np.int32(words), "f": f})
+                    start = end
+
+    return (docs.mapInPandas(run, "lang string, phrase string, words int, f bigint")
+            .groupBy("lang", "phrase", "words").agg(F.sum("f").alias("f")))
+
+
 def phrase_counts(docs: DataFrame, least: int, text_column: str = "text", lang_column: str = "lang") -> DataFrame:
     """``(lang, phrase, words, f)`` of all phrases of up to four words that occur ``least`` times.
 
     One more row per language has a null phrase and the number of all words.
     """
-    pieces = docs.select(F.coalesce(lang_column, F.lit("und")).alias("lang"), F.explode(words_in_pieces(F.col(text_column))).alias("w"))
-    edge = lambda i: F.array_join(F.slice("w", i, LONGEST), " ")
-    edges = (pieces.where(F.size("w") > 0)
-             .select("lang", F.explode(F.transform(F.sequence(F.lit(1), F.size("w")), edge)).alias("edge"))
-             .groupBy("lang", "edge").agg(F.count(F.lit(1)).alias("f")))
-    words = F.length("edge") - F.length(F.replace("edge", F.lit(" "))) + 1
+    texts = docs.select(F.coalesce(lang_column, F.lit("und")).alias("lang"), F.col(text_column).alias("text")).where("text is not null")
+    frequent = checksum_filter(counted(texts, count_pairs).where(F.col("f") >= least), "phrase", FILTER_BITS)
+    edges = counted(texts, count_edges, frequent)
     # Rare edges still count towards the flow of their beginnings.
-    begins = F.array(*[F.when(F.col("words") > n, F.struct(first_words("edge", n).alias("phrase"), F.lit(n).alias("words"))) for n in range(1, LONGEST)],
-                     F.when((F.col("words") < LONGEST) | (F.col("f") >= least), F.struct(F.col("edge").alias("phrase"), "words")),
+    begins = F.array(*[F.when(F.col("words") > n, F.struct(first_words("phrase", n).alias("phrase"), F.lit(n).alias("words"))) for n in range(1, LONGEST)],
+                     F.when((F.col("words") < LONGEST) | (F.col("f") >= least), F.struct("phrase", "words")),
                      F.struct(F.lit(None).cast("string").alias("phrase"), F.lit(0).alias("words")))
-    flow = (edges.withColumn("words", words).select("lang", "f", F.explode(F.array_compact(begins)).alias("p"))
+    flow = (edges.select("lang", "f", F.explode(F.array_compact(begins)).alias("p"))
             .groupBy("lang", "p.phrase", "p.words").agg(F.sum("f").alias("f")))
     return flow.where((F.col("f") >= least) | F.col("phrase").isNull())
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -11,3 +12,19 @@ WORD = r"[^\x20\x09-\x0D]+"
 def word_count(text: Column) -> Column:
     """Number of words (runs without ASCII white space); 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("bigint")
+
+
+def checksum_filter(strings: DataFrame, column: str, bits: int) -> np.ndarray:
+    """A bitmap, as packed bytes, with a bit for ``crc32(string) % bits`` of each string.
+
+    Its size doesn't depend on the number of strings, so it can go to every
+    task. A string without its bit is certain not to be among them.
+    ``bits`` is a multiple of 32768.
+    """
+    checksum = F.pmod(F.crc32(F.col(column).cast("binary")), F.lit(bits)) + 1  # bitmaps number their bits from 1
+    chunks = (strings.groupBy(F.bitmap_bucket_number(checksum).alias("chunk"))
+              .agg(F.bitmap_construct_agg(F.bitmap_bit_position(checksum)).alias("bits")))
+    packed = np.zeros((bits // 32768, 4096), np.uint8)
+    for row in chunks.collect():
+        packed[row["chunk"] - 1] = np.frombuffer(row["bits"], np.uint8)
+    return packed.ravel()
