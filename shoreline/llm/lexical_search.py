@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoreline.llm.storage import materialise
-from shoreline.llm.text import checksum_filter
+from shoreline.llm.text import checksum, number_bitmap
 
 BLOCK_DOCS = 4096
 BUNDLE_QUERIES = 256
@@ -133,7 +133,7 @@ def search(docs: DataFrame, queries: DataFrame, top: int = 20, id_column: str =
     asked = numbered_queries(queries.select(F.col(query_id_column).alias("query"), F.col(query_text_column).alias("text")))
     asked = materialise(asked, "queries")
     terms = materialise(query_terms(asked), "terms")
-    wanted = np.unpackbits(checksum_filter(terms, "term", FILTER_BITS), bitorder="little").view(bool)
+    wanted = np.unpackbits(number_bitmap(terms, checksum(F.col("term"), FILTER_BITS), FILTER_BITS), bitorder="little").view(bool)
     index = index_blocks(docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")), wanted)
     blocks, postings = index.where("term is null"), index.where("term is not null").drop("ids")
 

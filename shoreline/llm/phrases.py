@@ -19,7 +19,7 @@ long fixed phrases that recur word for word.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -29,11 +29,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoreline.llm.storage import materialise
-from shoreline.llm.text import checksum_filter
+from shoreline.llm.text import number_bitmap
 
 LONGEST = 4
 STEP = 1 << 23  # bytes of text counted at once
 FILTER_BITS = 1 << 26
+MIX = np.uint64(0x9E3779B97F4A7C15)
 # A-Z in lower case, ends of pieces as line breaks and tabs as spaces.
 FOLD = bytes(c + 32 if 65 <= c <= 90 else 10 if chr(c) in ".,;:!?\n\x0b\x0c\r" else 32 if c == 9 else c for c in range(256))
 
@@ -64,44 +65,45 @@ class Words:
         """Text of the phrases of ``n`` words from the positions ``at``."""
         return pc.binary_join_element_wise(*(self.dictionary.take(pa.array(self.codes[at + i])) for i in range(n)), " ")
 
-    def pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Positions where a pair of words starts, its number there, and of each different pair the first position and count."""
+    def pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Positions where a pair of words starts, the pair's number there, and a 32-bit mark of each pair."""
         at = np.flatnonzero(self.joined)
-        _, first, number, count = np.unique(self.codes[at] * len(self.dictionary) + self.codes[at + 1],
-                                            return_index=True, return_inverse=True, return_counts=True)
-        return at, number, at[first], count
+        _, first, number = np.unique(self.codes[at] * len(self.dictionary) + self.codes[at + 1], return_index=True, return_inverse=True)
+        sums = np.array([zlib.crc32(w) for w in self.dictionary.cast(pa.binary()).to_pylist()], np.uint64)
+        first = at[first]
+        mixed = (sums[self.codes[first]] * MIX + sums[self.codes[first + 1]]) * MIX
+        return at, number, (mixed >> np.uint64(32)).astype(np.int64)
 
 
-def count_pairs(text: bytes) -> Iterator[tuple[pa.Array, int, np.ndarray]]:
-    words = Words(text)
-    _, _, first, count = words.pairs()
-    yield words.phrases(first, 2), 2, count
+def count_pairs(text: bytes, lang: str) -> Iterator[pd.DataFrame]:
+    _, number, marks = Words(text).pairs()
+    yield pd.DataFrame({"mark": marks, "f": np.bincount(number, minlength=len(marks))})
 
 
-def count_edges(text: bytes, frequent: np.ndarray) -> Iterator[tuple[pa.Array, int, np.ndarray]]:
+def count_edges(text: bytes, lang: str, frequent: np.ndarray) -> Iterator[pd.DataFrame]:
     """Edges, and the shorter rests before ends of pieces and rare pairs."""
     words = Words(text)
-    at, number, first, _ = words.pairs()
-    checksums = np.fromiter((zlib.crc32(p.encode()) for p in words.phrases(first, 2).to_pylist()), np.int64, len(first)) % FILTER_BITS
-    kept = (frequent[checksums >> 3] >> (checksums & 7) & 1).astype(bool)[number]
+    at, number, marks = words.pairs()
+    marks %= FILTER_BITS
+    kept = (frequent[marks >> 3] >> (marks & 7) & 1).astype(bool)[number]
     at, number = at[kept], number[kept]
     pair = np.full(len(words.codes) + LONGEST, -1)
     pair[at] = number
     follows = pair >= 0
     size = np.ones(len(words.codes), int)
     for i in range(1, LONGEST):
-        size += follows[:len(size)] & (size == i) & follows[i - 1:len(size) + i - 1]
+        size += (size == i) & follows[i - 1:len(size) + i - 1]
     codes = np.append(words.codes, np.zeros(LONGEST, int))
     for n in range(1, LONGEST + 1):
         at = np.flatnonzero(size == n)
         begin = pair[at] if n > 1 else codes[at]
         end = pair[at + 2] if n == 4 else codes[at + 2] if n == 3 else 0
         _, first, count = np.unique(begin * len(codes) + end, return_index=True, return_counts=True)
-        yield words.phrases(at[first], n), n, count
+        yield pd.DataFrame({"lang": lang, "phrase": words.phrases(at[first], n).to_pandas(), "words": np.int32(n), "f": count})
 
 
-def counted(docs: DataFrame, count, *args) -> DataFrame:
-    """``(lang, phrase, words, f)``: what ``count`` finds in the texts of each language, summed up."""
+def counted(docs: DataFrame, schema: str, count: Callable[..., Iterator[pd.DataFrame]], *args) -> DataFrame:
+    """What ``count`` finds in the texts of each language, with ``f`` summed up per other columns."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for lang, rows in batch.groupby("lang"):
@@ -109,12 +111,11 @@ def counted(docs: DataFrame, count, *args) -> DataFrame:
                 while start < len(text):
                     end = text.find(b"\n", start + STEP)
                     end = len(text) if end < 0 else end
-                    for phrases, words, f in count(text[start:end], *args):
-                        yield pd.DataFrame({"lang": lang, "phrase": phrases.to_pandas(), "words": np.int32(words), "f": f})
+                    yield from count(text[start:end], lang, *args)
                     start = end
 
-    return (docs.mapInPandas(run, "lang string, phrase string, words int, f bigint")
-            .groupBy("lang", "phrase", "words").agg(F.sum("f").alias("f")))
+    found = docs.mapInPandas(run, f"{schema}, f bigint")
+    return found.groupBy(found.columns[:-1]).agg(F.sum("f").alias("f"))
 
 
 def phrase_counts(docs: DataFrame, least: int, text_column: str = "text", lang_column: str = "lang") -> DataFrame:
@@ -123,8 +124,9 @@ def phrase_counts(docs: DataFrame, least: int, text_column: str = "text", lang_c
     One more row per language has a null phrase and the number of all words.
     """
     texts = docs.select(F.coalesce(lang_column, F.lit("und")).alias("lang"), F.col(text_column).alias("text")).where("text is not null")
-    frequent = checksum_filter(counted(texts, count_pairs).where(F.col("f") >= least), "phrase", FILTER_BITS)
-    edges = counted(texts, count_edges, frequent)
+    pairs = counted(texts, "mark bigint", count_pairs).where(F.col("f") >= least)
+    frequent = number_bitmap(pairs, F.col("mark") % FILTER_BITS, FILTER_BITS)
+    edges = counted(texts, "lang string, phrase string, words int", count_edges, frequent)
     # Rare edges still count towards the flow of their beginnings.
     begins = F.array(*[F.when(F.col("words") > n, F.struct(first_words("phrase", n).alias("phrase"), F.lit(n).alias("words"))) for n in range(1, LONGEST)],
                      F.when((F.col("words") < LONGEST) | (F.col("f") >= least), F.struct("phrase", "words")),
