@@ -7,9 +7,10 @@ positions near the end of a piece of text, where no full edge starts, leave
 their shorter rest as a correction. The count of any shorter phrase then is
 the flow through it: the weights of all edges and rests that begin with it.
 
-No frequent phrase holds a rare pair of words, so pieces of text also end
-between the words of rare pairs. That leaves few different edges to shuffle
-and changes no count of a frequent phrase.
+No frequent phrase holds a rare one. So pairs of words are counted first, by a
+checksum, then the triples made of frequent pairs, and edges are cut short
+before a pair or triple that is certainly rare. That leaves few different
+edges to shuffle and changes no count of a frequent phrase.
 
 Where all flow of a node passes on to one next node, and that node gets no
 other, the two belong to one unary path. Such paths are compacted into the
@@ -65,35 +66,42 @@ class Words:
         """Text of the phrases of ``n`` words from the positions ``at``."""
         return pc.binary_join_element_wise(*(self.dictionary.take(pa.array(self.codes[at + i])) for i in range(n)), " ")
 
-    def pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Positions where a pair of words starts, the pair's number there, and a 32-bit mark of each pair."""
-        at = np.flatnonzero(self.joined)
-        _, first, number = np.unique(self.codes[at] * len(self.dictionary) + self.codes[at + 1], return_index=True, return_inverse=True)
-        sums = np.array([zlib.crc32(w) for w in self.dictionary.cast(pa.binary()).to_pylist()], np.uint64)
-        first = at[first]
-        mixed = (sums[self.codes[first]] * MIX + sums[self.codes[first + 1]]) * MIX
-        return at, number, (mixed >> np.uint64(32)).astype(np.int64)
-
-
-def count_pairs(text: bytes, lang: str) -> Iterator[pd.DataFrame]:
-    _, number, marks = Words(text).pairs()
-    yield pd.DataFrame({"mark": marks, "f": np.bincount(number, minlength=len(marks))})
+    def marks(self, n: int) -> np.ndarray:
+        """A 32-bit mark of the ``n`` words from each position."""
+        sums = np.array([zlib.crc32(w) for w in self.dictionary.cast(pa.binary()).to_pylist()] + [0], np.uint64)
+        sums = sums[np.append(self.codes, np.full(n, -1))]
+        mixed = np.zeros(len(self.codes), np.uint64)
+        for i in range(n):
+            mixed = (mixed + sums[i:i + len(mixed)]) * MIX
+        return (mixed >> np.uint64(32)).astype(np.int64)
+
+    def beginnings(self, frequent: tuple[np.ndarray, ...]) -> list[np.ndarray]:
+        """For 2, 3, ... words: whether those from each position may be a frequent phrase.
+
+        ``frequent`` has a bitmap of marks for 2 words and so on; the last
+        result goes by the phrases a word shorter alone.
+        """
+        found = [self.joined]
+        for n, bits in enumerate(frequent, 2):
+            mark = self.marks(n) % FILTER_BITS
+            found[-1] = may = found[-1] & (bits[mark >> 3] >> (mark & 7) & 1).astype(bool)
+            found.append(may & np.append(may[1:], False)[:len(may)])
+        return found
+
+
+def count_marks(text: bytes, lang: str, *frequent: np.ndarray) -> Iterator[pd.DataFrame]:
+    """Marks of the phrases a word longer than those in ``frequent``."""
+    words = Words(text)
+    marks, count = np.unique(words.marks(len(frequent) + 2)[words.beginnings(frequent)[-1]], return_counts=True)
+    yield pd.DataFrame({"mark": marks, "f": count})
 
 
-def count_edges(text: bytes, lang: str, frequent: np.ndarray) -> Iterator[pd.DataFrame]:
-    """Edges, and the shorter rests before ends of pieces and rare pairs."""
+def count_edges(text: bytes, lang: str, *frequent: np.ndarray) -> Iterator[pd.DataFrame]:
+    """Edges, and the shorter rests before ends of pieces and rare phrases."""
     words = Words(text)
-    at, number, marks = words.pairs()
-    marks %= FILTER_BITS
-    kept = (frequent[marks >> 3] >> (marks & 7) & 1).astype(bool)[number]
-    at, number = at[kept], number[kept]
-    pair = np.full(len(words.codes) + LONGEST, -1)
-    pair[at] = number
-    follows = pair >= 0
-    size = np.ones(len(words.codes), int)
-    for i in range(1, LONGEST):
-        size += (size == i) & follows[i - 1:len(size) + i - 1]
+    size = 1 + np.sum(words.beginnings(frequent), axis=0)
     codes = np.append(words.codes, np.zeros(LONGEST, int))
+    _, pair = np.unique(codes[:-1] * len(words.dictionary) + codes[1:], return_inverse=True)
     for n in range(1, LONGEST + 1):
         at = np.flatnonzero(size == n)
         begin = pair[at] if n > 1 else codes[at]
@@ -124,9 +132,11 @@ def phrase_counts(docs: DataFrame, least: int, text_column: str = "text", lang_c
     One more row per language has a null phrase and the number of all words.
     """
     texts = docs.select(F.coalesce(lang_column, F.lit("und")).alias("lang"), F.col(text_column).alias("text")).where("text is not null")
-    pairs = counted(texts, "mark bigint", count_pairs).where(F.col("f") >= least)
-    frequent = number_bitmap(pairs, F.col("mark") % FILTER_BITS, FILTER_BITS)
-    edges = counted(texts, "lang string, phrase string, words int", count_edges, frequent)
+    frequent: list[np.ndarray] = []
+    for _ in range(2, LONGEST):
+        marks = counted(texts, "mark bigint", count_marks, *frequent).where(F.col("f") >= least)
+        frequent.append(number_bitmap(marks, F.col("mark") % FILTER_BITS, FILTER_BITS))
+    edges = counted(texts, "lang string, phrase string, words int", count_edges, *frequent)
     # Rare edges still count towards the flow of their beginnings.
     begins = F.array(*[F.when(F.col("words") > n, F.struct(first_words("phrase", n).alias("phrase"), F.lit(n).alias("words"))) for n in range(1, LONGEST)],
                      F.when((F.col("words") < LONGEST) | (F.col("f") >= least), F.struct("phrase", "words")),
