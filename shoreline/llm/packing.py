@@ -8,18 +8,21 @@ duplicate clusters it holds and one of the sources that have used up their
 allowance; the search goes on to roomier bins until one is compatible, and
 opens a new bin when none is.
 
-Pieces are dealt by hash into shards of bounded size, each packed by one task:
-at the scale of a shard the loss at its last open bins is negligible, and a
-hot source or cluster spreads over all shards.
+Pieces are dealt into shards of bounded size, each packed by one task: at the
+scale of a shard the loss at its last open bins is negligible. Shards are
+stretches of the training order where one is given, and random otherwise, so
+a hot source, cluster or id spreads over all shards.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
+from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoreline.llm.storage import materialise
@@ -29,7 +32,10 @@ PIECES_PER_SHARD = 8192
 
 
 def best_fit(sizes: list[int], clusters: list, sources: list, capacity: int, per_source: int) -> list[int]:
-    """Bin number of each piece; sizes must not exceed ``capacity``."""
+    """Bin number of each piece; sizes must not exceed ``capacity``.
+
+    Pieces without words fit anywhere and take up no allowance.
+    """
     repeated = {c: 1 << i for i, c in enumerate(c for c, n in Counter(clusters).items() if n > 1)}
     source_bit = {s: 1 << i for i, s in enumerate(dict.fromkeys(sources))}
     by_space: dict[int, list[int]] = defaultdict(list)
@@ -39,7 +45,8 @@ def best_fit(sizes: list[int], clusters: list, sources: list, capacity: int, per
     counts: Counter = Counter()
     result = [0] * len(sizes)
     for i in sorted(range(len(sizes)), key=lambda i: -sizes[i]):
-        size, cluster, source = sizes[i], repeated.get(clusters[i], 0), source_bit[sources[i]]
+        size = sizes[i]
+        cluster, source = (repeated.get(clusters[i], 0), source_bit[sources[i]]) if size else (0, 0)
         rest, found = spaces >> size << size, None
         while rest and found is None:
             space = (rest & -rest).bit_length() - 1
@@ -65,18 +72,20 @@ def best_fit(sizes: list[int], clusters: list, sources: list, capacity: int, per
 
 def pack_documents(docs: DataFrame, capacity: int = 2048, per_source: int = 8,
                    id_column: str = "doc_id", text_column: str = "text",
-                   source_column: str = "source") -> DataFrame:
+                   source_column: str = "source", order: Column | None = None) -> DataFrame:
     """One row per piece: id, ``piece``, ``start``, ``length``, ``bin_id``.
 
     ``start`` and ``length`` count words; the pieces of a document cover it
     exactly and no bin exceeds ``capacity``. No bin holds two documents with
     the same words, and none more than ``per_source`` pieces of one source.
     A null or empty document is one piece of length 0; null is a source.
-    Repeated rows are packed each, into different bins.
+    Repeated rows are packed each, into different bins. With an ``order`` over
+    the documents, bins are numbered along it, give or take a shard.
     """
     words = F.lower(F.trim(F.regexp_replace(F.coalesce(text_column, F.lit("")), r"[\x20\x09-\x0D]+", " ")))
     sized = docs.select(F.col(id_column), F.col(source_column).alias("source"),
-                        word_count(F.col(text_column)).alias("size"), F.xxhash64(words).alias("cluster"))
+                        word_count(F.col(text_column)).alias("size"), F.xxhash64(words).alias("cluster"),
+                        (F.xxhash64(F.monotonically_increasing_id()) if order is None else order).alias("order"))
     last = F.greatest(F.ceil(F.col("size") / capacity), F.lit(1)).cast("int") - 1
     pieces = (sized.withColumn("piece", F.explode(F.sequence(F.lit(0), last)))
               .withColumn("start", F.col("piece").cast("bigint") * capacity)
@@ -84,14 +93,16 @@ def pack_documents(docs: DataFrame, capacity: int = 2048, per_source: int = 8,
               .withColumn("cluster", F.xxhash64("cluster", "piece")).drop("size"))
     pieces = materialise(pieces, "pieces")
     shards = max(1, math.ceil(pieces.count() / PIECES_PER_SHARD))
-    # Copies of one row share id and piece, so a shard is picked by a number within them.
-    sharded = pieces.withColumn("shard", F.pmod(F.xxhash64(id_column, "piece"), F.lit(shards)))
-    schema = sharded.select(id_column, "piece", "start", "length", F.lit(0).cast("bigint").alias("bin_id")).schema
+    schema = pieces.select(id_column, "piece", "start", "length", F.lit(0).cast("bigint").alias("bin_id")).schema
 
-    def pack(shard: pd.DataFrame) -> pd.DataFrame:
-        shard = shard.sort_values([id_column, "piece"], na_position="last", kind="stable")
-        bins = best_fit(shard["length"].tolist(), shard["cluster"].tolist(), shard["source"].tolist(), capacity, per_source)
-        shard["bin_id"] = int(shard["shard"].iloc[0]) * 2 ** 32 + pd.Series(bins, index=shard.index, dtype="int64")
-        return shard[schema.names]
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts = [b for b in batches if len(b)]
+        if parts:
+            shard = pd.concat(parts, ignore_index=True)
+            bins = best_fit(shard["length"].tolist(), shard["cluster"].tolist(), shard["source"].tolist(), capacity, per_source)
+            along = pd.factorize(np.array(bins))[0]  # numbered as they come up in the order
+            shard["bin_id"] = shard["shard"].astype("int64") * 2 ** 32 + along
+            yield shard[schema.names]
 
-    return sharded.groupBy("shard").applyInPandas(pack, schema)
+    return (pieces.repartitionByRange(shards, "order", "piece").sortWithinPartitions("order", "piece").drop("order")
+            .withColumn("shard", F.spark_partition_id()).mapInPandas(pack, schema))

@@ -9,15 +9,13 @@ posteriors of a bounded sample, and scores every document over its whole text.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoreline.llm.storage import materialise
-
 TRAINING_ROWS = 8000  # bound of the sample the scorer is trained on
 HASHED = 512
 LABELLERS = ("symbols", "capitals", "repetition", "separators", "prose")
@@ -93,51 +91,51 @@ def fit_scorer(rows: np.ndarray, posterior: np.ndarray, steps: int = 400, penalt
     return w
 
 
-def score_quality(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                  threshold: float = 0.5, training_rows: int = TRAINING_ROWS) -> DataFrame:
-    """One row per document: id, ``posterior``, ``score`` and ``kept``.
+def quality_scorer(texts: DataFrame, threshold: float = 0.5, training_rows: int = TRAINING_ROWS) -> Callable[[Column], Column]:
+    """Learn from the column ``text`` and return a function that scores a text column.
 
-    ``posterior`` is the labellers' joint verdict, ``score`` the scorer's
-    chance of good quality; documents below ``threshold`` are not kept. A
-    null text counts as empty; texts without words score 0 and are not kept.
-    Repeated rows are scored alike. An empty table gives no rows.
+    Its result is a struct of ``posterior``, ``score`` and ``kept``. The scorer
+    is fitted on a random sample of about ``training_rows`` texts.
     """
-    source = docs.select(F.col(id_column), F.coalesce(text_column, F.lit("")).alias("text"))
-
-    def vote(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({id_column: batch[id_column], "pattern": [
-                vote_pattern(text_shares(t)) for t in batch["text"]]})
+    @F.pandas_udf("int")
+    def vote(batch: pd.Series) -> pd.Series:
+        return pd.Series([vote_pattern(text_shares(t)) for t in batch], dtype="int32")
 
-    voted = materialise(source.mapInPandas(vote, source.select(id_column, F.lit(0).alias("pattern")).schema), "votes")
-    counted = voted.groupBy("pattern").count().orderBy("pattern").collect()  # at most 3 ** labellers rows
-    if not counted:
-        return source.select(id_column, F.lit(0.0).alias("posterior"), F.lit(0.0).alias("score"), F.lit(False).alias("kept"))
+    counted = texts.groupBy(vote("text").alias("pattern")).count().orderBy("pattern").collect()  # at most 3 ** labellers rows
     codes = [r["pattern"] for r in counted]
-    patterns = np.array([[int(c) for c in np.base_repr(p, 3).zfill(len(LABELLERS))] for p in codes])
+    patterns = np.array([[int(c) for c in np.base_repr(p, 3).zfill(len(LABELLERS))] for p in codes], int).reshape(-1, len(LABELLERS))
     good = dict(zip(codes, fit_labellers(patterns, np.array([r["count"] for r in counted], float)).tolist()))
 
-    total = sum(r["count"] for r in counted)
-    share = max(1, -(-total // training_rows))
-
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = [(t, text_shares(t)) for t in batch["text"] if t.split()]
             yield pd.DataFrame({"row": [features(*t).astype(np.float32).tobytes() for t in texts],
                                 "good": [good[vote_pattern(shares)] for _, shares in texts]})
 
-    sample = source.where(F.pmod(F.xxhash64(id_column), F.lit(share)) == 0).mapInPandas(measure, "row binary, good double").toPandas()
+    share = training_rows / max(1, sum(r["count"] for r in counted))
+    sample = texts.where(F.rand(seed=1) < share).mapInPandas(measure, "row binary, good double").toPandas()
     rows = np.stack([np.frombuffer(r, np.float32) for r in sample["row"]]).astype(float) if len(sample) else np.zeros((1, HASHED + 5))
     weights = fit_scorer(rows, sample["good"].to_numpy() if len(sample) else np.ones(1))
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            texts = [(t, text_shares(t)) for t in batch["text"]]
-            sums = np.array([features(*t) @ weights if t[0].split() else -np.inf for t in texts], float)
-            scores = 1 / (1 + np.exp(np.clip(-sums, -50, np.inf)))
-            yield pd.DataFrame({id_column: batch[id_column],
-                                "posterior": [good[vote_pattern(shares)] for _, shares in texts],
-                                "score": scores, "kept": scores >= threshold})
-
-    empty = source.select(id_column, F.lit(0.0).alias("posterior"), F.lit(0.0).alias("score"), F.lit(False).alias("kept"))
-    return source.mapInPandas(score, empty.schema)
+    @F.pandas_udf("posterior double, score double, kept boolean")
+    def score(batch: pd.Series) -> pd.DataFrame:
+        texts = [(t, text_shares(t)) for t in batch]
+        sums = np.array([features(*t) @ weights if t[0].split() else -np.inf for t in texts], float)
+        scores = 1 / (1 + np.exp(np.clip(-sums, -50, np.inf)))
+        return pd.DataFrame({"posterior": [good[vote_pattern(shares)] for _, shares in texts], "score": scores, "kept": scores >= threshold})
+
+    return lambda text: score(F.coalesce(text, F.lit("")))
+
+
+def score_quality(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                  threshold: float = 0.5, training_rows: int = TRAINING_ROWS) -> DataFrame:
+    """One row per document: id, ``posterior``, ``score`` and ``kept``.
+
+    ``posterior`` is the labellers' joint verdict, ``score`` the scorer's
+    chance of good quality; documents below ``threshold`` are not kept. A
+    null text counts as empty; texts without words score 0 and are not kept.
+    Repeated rows are scored alike, whatever their ids. An empty table gives
+    no rows.
+    """
+    scorer = quality_scorer(docs.select(F.coalesce(text_column, F.lit("")).alias("text")), threshold, training_rows)
+    return docs.select(id_column, scorer(F.col(text_column)).alias("verdict")).select(id_column, "verdict.*")
