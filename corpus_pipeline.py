@@ -5,9 +5,9 @@ result is written as Parquet and read back as the next stage's ``docs``. All
 stages but the last return the columns they were given.
 
 Every row is a document of its own, also where ids are null or repeated: a
-stage numbers the rows first and matches its decisions by that number. Of
-documents that are copies or near copies the one with the smallest id stays,
-null last.
+stage names rows by their place in the files they come from and matches its
+decisions by that name, so ``docs`` must be read from Parquet. Of documents
+that are copies or near copies the one with the smallest id stays, null last.
 """
 
 from __future__ import annotations
@@ -18,57 +18,57 @@ from pyspark.sql import functions as F
 from shoreline.llm.exact_dedup import exact_duplicates
 from shoreline.llm.mixing import mix_sources
 from shoreline.llm.packing import pack_documents
-from shoreline.llm.quality import score_quality
+from shoreline.llm.quality import quality_scorer
 from shoreline.llm.shingle_join import near_duplicates
 from shoreline.llm.storage import materialise
 from shoreline.sources.tables import read_table
 
 
-ROW = "row_number_in_stage"
+def row_name() -> Column:
+    """A name for each row of a Parquet table that stays the same from read to read."""
+    return F.concat_ws("-", F.hex(F.xxhash64("_metadata.file_path")), "_metadata.row_index").alias("row")
 
 
 def place() -> Column:
-    """Sorts numbered rows by id, null last."""
-    return F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", ROW)
+    """Sorts rows by id, null last."""
+    return F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")
 
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a number per row, written down so that it stays the same."""
-    return materialise(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+def only(docs: DataFrame, kept: DataFrame) -> DataFrame:
+    """Those of ``docs`` whose names are in ``kept``."""
+    return docs.select(row_name(), F.struct("*").alias("doc")).join(kept, "row", "left_semi").select("doc.*")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality scorer accepts."""
-    rows = numbered(docs)
-    kept = score_quality(rows, id_column=ROW).where("kept")
-    return rows.join(kept, ROW, "left_semi").select(docs.columns)
+    scorer = quality_scorer(docs.select(F.coalesce("text", F.lit("")).alias("text")))
+    return docs.where(scorer(F.col("text"))["kept"])
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of equal texts."""
-    rows = numbered(docs)
-    kept = exact_duplicates(rows.select(place().alias("place"), "text"), id_column="place").where("kept")
-    return rows.join(kept.select(f"place.{ROW}"), ROW, "left_semi").select(docs.columns)
+    rows = docs.select(row_name(), "doc_id", "text").select(place().alias("place"), "text")
+    return only(docs, exact_duplicates(rows, id_column="place").where("kept").select("place.row"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group linked by shared five-word shingles."""
-    rows = numbered(docs)
-    groups = near_duplicates(rows, words=5, percent=80, id_column=ROW).join(rows.select(ROW, "doc_id"), ROW)
-    kept = groups.groupBy("component_id").agg(F.min(place()).alias("first")).select(f"first.{ROW}")
-    return rows.join(kept, ROW, "left_semi").select(docs.columns)
+    rows = docs.select(row_name(), "doc_id", "text")
+    groups = near_duplicates(rows, words=5, percent=80, id_column="row").join(rows.select("row", "doc_id"), "row")
+    return only(docs, groups.groupBy("component_id").agg(F.min(place()).alias("first")).select("first.row"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents as often as the mix takes them, in training order."""
-    rows = numbered(docs)
-    plan = mix_sources(rows, id_column=ROW, order_columns=("doc_id", "text")).select(ROW, F.explode("positions").alias("position"))
-    return rows.join(plan, ROW).orderBy("position", "doc_id", ROW).select(docs.columns)
+    rows = docs.select(row_name(), "doc_id", "text", "source")
+    plan = mix_sources(rows, id_column="row", order_columns=("doc_id", "text")).select("row", F.explode("positions").alias("position"))
+    return (docs.select(row_name(), F.struct("*").alias("doc")).join(plan, "row")
+            .orderBy("position", "doc.doc_id", "row").select("doc.*"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pieces of documents and the training sequences they go to."""
-    return pack_documents(docs)
+    """Pieces of documents and the training sequences they go to, in the order of ``docs``."""
+    return pack_documents(docs, order=F.struct("_metadata.file_name", "_metadata.row_index"))
 
 
 STAGES = [
