@@ -108,7 +108,7 @@ def verified_links(items: DataFrame, blocks: DataFrame,
                         a.append(ids[i])
                         b.append(ids[hub])
                         linked.append(True)
-        return pd.DataFrame({"a": a, "b": b, "inside": pd.Series(linked, dtype=object)})
+        return pd.DataFrame({"a": a, "b": b, "inside": linked}, dtype=object)
 
     schema = f"a {id_type}, b {id_type}, inside boolean"
     run = lambda df: df.withColumn("cell", cell).groupBy("cell").applyInPandas(look, schema)

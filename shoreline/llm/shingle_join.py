@@ -136,7 +136,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
             for text in batch["text"]:
                 found = shingles(text, words)
                 rows.append((len(found), xxhash.xxh3_128_digest(found.tobytes()), band_keys(found) if len(found) else None))
-            yield pd.DataFrame(rows, columns=["n", "digest", "bands"]).assign(id=batch["id"].to_numpy())
+            yield pd.DataFrame(rows, columns=["n", "digest", "bands"]).assign(id=batch["id"].astype(object))
 
     measured = materialise(source.mapInPandas(measure, f"n bigint, digest binary, bands array<bigint>, id {id_type}"), "shingles")
     usable = measured.where("n > 0 and id is not null")
