@@ -12,6 +12,7 @@ The landing log (one row per landing: ``landing_id``, ``object_key``,
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -77,21 +78,47 @@ def land_lines(lines: DataFrame, raw_root: str, order_column: str = "line_no",
         .text(raw_root))
 
 
-def read_landed_lines(spark: SparkSession, raw_root: str) -> DataFrame:
-    """Read text objects back as ``(object_key, line_no, line)``.
+def numbered_lines(objects: DataFrame) -> DataFrame:
+    """Whole text objects (``value``) as one row per line, with ``line_no`` and ``line``.
 
-    Each object is read whole, so line numbers are exact positions in the
-    file; every object is one row until it is split, and objects are spread
-    over tasks.
+    Every object is one row until it is split, so line numbers are exact
+    positions in the file, and objects are spread over tasks.
     """
-    docs = spark.read.schema(f"value string, {KEY_COLUMN} string").text(raw_root, wholetext=True)
     parts = F.split(F.col("value"), "\n", -1)
     # The writer ends every line with a newline, so the last piece is empty.
     lines = F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(0)))
-    return docs.select(KEY_COLUMN, F.posexplode(lines).alias("line_no", "line")) \
+    others = [c for c in objects.columns if c != "value"]
+    return objects.select(*others, F.posexplode(lines).alias("line_no", "line")) \
         .withColumn("line_no", F.col("line_no").cast("bigint"))
 
 
+def read_landed_lines(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Read text objects back as ``(object_key, line_no, line)``."""
+    return numbered_lines(spark.read.schema(f"value string, {KEY_COLUMN} string").text(raw_root, wholetext=True))
+
+
+def land_versions(lines: DataFrame, raw_root: str) -> None:
+    """Write each landing's lines as a file of its own, named by ``landing_id``.
+
+    Unlike ``land_lines``, a landing leaves earlier files of its key in place.
+    """
+    (lines.repartition("landing_id").sortWithinPartitions("landing_id", "line_no").select("landing_id", "line")
+     .write.mode("append").option("lineSep", "\n").partitionBy("landing_id").text(raw_root))
+
+
+def read_versions(spark: SparkSession, raw_root: str, landing_ids: list[int]) -> DataFrame:
+    """``(landing_id, line_no, line)`` of the given landings; one without lines has no file."""
+    schema = "value string, landing_id long"
+    try:
+        files = (spark.read.schema(schema).option("basePath", raw_root)
+                 .text(f"{raw_root}/landing_id={{{','.join(map(str, landing_ids))}}}", wholetext=True))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        files = spark.createDataFrame([], schema)
+    return numbered_lines(files)
+
+
 def event_objects(records: DataFrame, landings: DataFrame,
                   kinds: tuple[str, ...] = EVENT_KINDS) -> DataFrame:
     """Event records of the current landing of each event key, with the key.
