@@ -117,11 +117,19 @@ def table_profile(spark: SparkSession, database: str) -> DataFrame:
 
 
 def run_sql(spark: SparkSession, sql: str, args: dict | None = None,
-            output: str | None = None) -> DataFrame:
+            output: str | None = None, database: str | None = None) -> DataFrame:
     """Run ``sql`` (named parameters in ``args``) and optionally store the
-    result as Parquet under ``output``, returning the stored result."""
-    result = spark.sql(sql, args=args) if args else spark.sql(sql)
-    if output is None:
-        return result
-    result.write.mode("overwrite").parquet(output)
-    return spark.read.parquet(output)
+    result as Parquet under ``output``, returning the stored result.
+
+    Tables named without a database are those of ``database``, if given.
+    """
+    session_database = spark.catalog.currentDatabase()
+    spark.catalog.setCurrentDatabase(database or session_database)
+    try:
+        result = spark.sql(sql, args=args) if args else spark.sql(sql)
+        if output is None:
+            return result
+        result.write.mode("overwrite").parquet(output)
+        return spark.read.parquet(output)
+    finally:
+        spark.catalog.setCurrentDatabase(session_database)

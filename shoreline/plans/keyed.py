@@ -47,20 +47,24 @@ class KeyedTable:
         return None if current is None else current.drop("bucket")
 
     def merge(self, rows: DataFrame) -> bool:
-        """Upsert the rows of landings not merged before; False if there are none."""
+        """Upsert the rows of landings not merged before; False if there are none.
+
+        Rows without key are left out.
+        """
         versions = self.committed()
         version = max(versions.values(), default=-1) + 1
         merged = rows_or_none(self.spark, f"{self.path}/_landings", "landing_id long, version long")
         if merged is not None:
             rows = rows.join(merged.where(F.col("version") < version).select("landing_id"), "landing_id", "left_anti").select(rows.columns)
-        rows = rows.withColumn("bucket", F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int"))
+        landings = rows.select("landing_id").distinct()
+        rows = rows.where(F.col(self.key).isNotNull()).withColumn("bucket", F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int"))
         touched = [r.bucket for r in rows.select("bucket").distinct().collect()]
         if not touched:
             return False
         current = self._read({b: versions[b] for b in touched if b in versions})
         (latest_by_key(rows if current is None else rows.unionByName(current), self.key, self.order)
          .write.mode("overwrite").partitionBy("bucket").parquet(f"{self.path}/version={version}"))
-        rows.select("landing_id").distinct().write.mode("overwrite").parquet(f"{self.path}/_landings/version={version}")
+        landings.write.mode("overwrite").parquet(f"{self.path}/_landings/version={version}")
         (self.spark.createDataFrame([(version, b) for b in touched], "version long, bucket int")
          .coalesce(1).write.mode("append").parquet(f"{self.path}/_log"))
         return True

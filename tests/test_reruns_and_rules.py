@@ -37,7 +37,10 @@ def test_keyed_merge_takes_each_landing_once(spark):
     assert table.merge(rows.where("landing_id < 4"))
     assert {(r.id, r.landing_id) for r in table.read().collect()} == {("k0", 3), ("k1", 1), ("k2", 2)}
     assert table.merge(rows) and not table.merge(rows)
-    assert {(r.id, r.landing_id) for r in table.read().collect()} == {("k0", 6), ("k1", 7), ("k2", 5)}
+    newest = {("k0", 6), ("k1", 7), ("k2", 5)}
+    assert {(r.id, r.landing_id) for r in table.read().collect()} == newest
+    assert not table.merge(spark.createDataFrame([(None, 9, 9)], rows.schema))
+    assert {(r.id, r.landing_id) for r in table.read().collect()} == newest
 
 
 def test_relanded_object_is_staged_once_by_the_stream(spark):
@@ -145,5 +148,5 @@ def test_heavy_hitters(spark):
 
 def test_serving_jobs(spark, small_dir):
     assert lake.staging_preview(spark, small_dir).count() == 50
-    n = "SELECT sum(row_count) AS n FROM {database}.events_curated"
+    n = "SELECT sum(row_count) AS n FROM events_curated WHERE '{}' = '{}'"
     assert lake.serve_sql(spark, small_dir, n).first().n == spark.read.parquet(f"{small_dir}/event_records.parquet").count()
