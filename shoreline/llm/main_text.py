@@ -7,7 +7,7 @@ links. Regions of the page with lines above a threshold show where the article
 is; the element that holds it is then kept whole, so short paragraphs,
 sections and table cells inside an article survive. Parts that are never article
 text (menus, footers, forms, scripts, adverts, comments) are left out while
-parsing, by tag or by the words in their class, id or role.
+parsing, by tag or by their class, id or role.
 """
 
 from __future__ import annotations
@@ -27,6 +27,10 @@ HIDDEN_WORDS = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb",
                 "comment", "comments", "consent", "cookie", "cookies", "disqus", "footer", "header",
                 "menu", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo",
                 "related", "share", "sharing", "sidebar", "social", "sponsored", "subscribe"}
+# Parts of names that say where or what kind of box, but not what is in it.
+PLACE_WORDS = {"area", "bar", "block", "bottom", "box", "buttons", "container", "inner", "item", "items", "left", "links", "list", "main",
+               "outer", "page", "panel", "primary", "right", "row", "secondary", "section", "site", "slot", "top", "unit", "widget", "wrap", "wrapper"}
+SHOWN, IN_FORM, HIDDEN = 0, 1, 2
 INLINE_TAGS = {"a", "abbr", "b", "bdi", "bdo", "br", "cite", "code", "data", "del", "dfn", "em", "font",
                "i", "img", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike",
                "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
@@ -48,12 +52,26 @@ IMPLIED_ENDS = {"li": ({"li"}, IN_LIST), "dt": ({"dd", "dt"}, IN_LIST), "dd": ({
 REGION_TAGS = {"article", "body", "div", "main", "section", "table", "td"}
 
 
+def names_hidden_part(attrs: list[tuple[str, str | None]]) -> bool:
+    """Whether a class, id or role as a whole names something that isn't article text.
+
+    ``ad-box`` does; ``category-social``, ``no-sidebar`` and ``share-price`` don't.
+    """
+    for key, value in attrs:
+        if key in ("class", "id", "role") and value:
+            for name in value.lower().split():
+                words = {w for w in re.split(r"[^a-z]+", name) if w}
+                if words & HIDDEN_WORDS and words <= HIDDEN_WORDS | PLACE_WORDS:
+                    return True
+    return False
+
+
 class PageLines(HTMLParser):
     """Collects ``(region, characters per tag, text)`` for each block of a page."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, int]] = [("", False, 0)]  # tag, hidden, region
+        self.open: list[tuple[str, int, int]] = [("", SHOWN, 0)]  # tag, whether shown, region
         self.lines: list[tuple[int, float, str]] = []
         self.regions: list[tuple[str, int]] = [("", 0)]  # tag and the region around it
         self.tags, self.parts = 1, []
@@ -92,14 +110,13 @@ class PageLines(HTMLParser):
         if tag in VOID_TAGS:
             return
         _, hidden, region = self.open[-1]
-        if tag in ("article", "main"):
-            hidden = False
-        names = {w for k, v in attrs if k in ("class", "id", "role") and v
-                 for w in re.split(r"[^a-z]+", v.lower())}
         if tag in REGION_TAGS:
             self.regions.append((tag, region))
             region = len(self.regions) - 1
-        hidden = hidden or tag in HIDDEN_TAGS or (tag not in ("html", "body") and bool(names & HIDDEN_WORDS))
+        if tag in ("article", "main"):  # some sites wrap the whole page in a form
+            hidden = SHOWN if hidden == IN_FORM else hidden
+        elif tag in HIDDEN_TAGS or (tag not in ("html", "body") and names_hidden_part(attrs)):
+            hidden = max(hidden, IN_FORM if tag == "form" else HIDDEN)
         self.open.append((tag, hidden, region))
 
     def handle_endtag(self, tag):
@@ -125,12 +142,12 @@ def smoothed(values: np.ndarray, spread: float = 0.5, radius: int = 2) -> np.nda
     return full(values) / full(np.ones(len(values)))
 
 
-def content_regions(regions: list[tuple[str, int]], dense: set[int]) -> set[int]:
-    """The outermost regions to keep whole, given those with dense text.
+def content_regions(regions: list[tuple[str, int]], dense: dict[int, float]) -> set[int]:
+    """The outermost regions to keep whole, given the size of the dense text in each.
 
-    A dense region stands for the outermost article or main element around it.
-    On a page that has neither, all dense regions stand for the smallest region
-    that holds them.
+    Where article or main elements hold most of the dense text, the outermost
+    of these are kept. On other pages it is the smallest region that holds all
+    dense text.
     """
     def around(region: int) -> list[int]:
         path = [region]
@@ -139,11 +156,11 @@ def content_regions(regions: list[tuple[str, int]], dense: set[int]) -> set[int]
             path.append(region)
         return path[::-1]
 
-    paths = [around(region) for region in dense]
-    named = [next((r for r in path if regions[r][0] in ("article", "main")), None) for path in paths]
-    if any(r is not None for r in named):
-        return {path[-1] if r is None else r for path, r in zip(paths, named)}
-    return {[same[0] for same in zip(*paths) if len(set(same)) == 1][-1]}
+    paths = {region: around(region) for region in dense}
+    named = {region: r for region, path in paths.items() if (r := next((r for r in path if regions[r][0] in ("article", "main")), None)) is not None}
+    if 2 * sum(dense[region] for region in named) >= sum(dense.values()):
+        return set(named.values())
+    return {[same[0] for same in zip(*paths.values()) if len(set(same)) == 1][-1]}
 
 
 def main_text(html: str | None, strictness: float = 0.5) -> str:
@@ -163,7 +180,9 @@ def main_text(html: str | None, strictness: float = 0.5) -> str:
     ratios = smoothed(np.array([line[1] for line in page.lines]))
     sizes = np.array([len(line[2]) for line in page.lines], dtype=float)
     threshold = strictness * min((ratios * sizes).sum() / sizes.sum(), np.median(ratios) * 4)
-    kept = content_regions(page.regions, set(regions[ratios >= threshold].tolist()))
+    dense = ratios >= threshold
+    held = np.bincount(regions[dense], sizes[dense])
+    kept = content_regions(page.regions, {int(r): held[r] for r in np.flatnonzero(held)})
     for region, (_, outer) in enumerate(page.regions):  # outer regions come first
         if outer in kept:
             kept.add(region)

@@ -62,6 +62,25 @@ def test_main_text_keeps_short_parts_of_an_article():
     assert main_text(f"<body>{links}<div>{parts}</div></body>").split("\n\n") == [long, "Short.", long]
 
 
+def test_main_text_goes_by_whole_class_names():
+    # Invented pages.
+    body = "Body text of the story, which is long enough to count as such."
+    links = "<div>" + "<a href='x'>link</a> " * 30 + "</div>"
+    pages = {
+        f"<article class='post category-social'><p>{body}</article>": body,
+        f"<article class='promo'><p>{body}</article>": body,
+        f"{links}<div class='content has-sidebar'><p>{body}</div>": body,
+        f"<main class='no-sidebar'><p>{body}</main>": body,
+        f"<article><p>{body}<p class='share-price'>Up 3 %</article>": f"{body}\n\nUp 3 %",
+        f"<article><p>{body}</article><div id='comments'><article><p>A reader says: {body}</article></div>": body,
+        f"<article><p>{body * 2}</article><div><p>Read next: {body}</div>": body * 2,
+        f"<form id='page'><main><p>{body}<form><p>Your name</form></main></form>": body,
+        f"<main><p>{body}<div class='ad-box'>Buy now</div><div class='site-footer top'>Us</div></main>": body,
+    }
+    for html, want in pages.items():
+        assert main_text(f"<body>{html}</body>") == want, html
+
+
 def test_main_text_with_end_tags_left_out():
     # Invented pages.
     body = "Body text of the story, which is long enough to count as such."
