@@ -33,7 +33,8 @@ from shoreline.llm.storage import materialise
 from shoreline.llm.text import number_bitmap
 
 LONGEST = 4
-STEP = 1 << 23  # bytes of text counted at once
+STEP = 1 << 21  # bytes of text counted at once
+ROWS = 1000  # documents joined to one text
 FILTER_BITS = 1 << 26
 MIX = np.uint64(0x9E3779B97F4A7C15)
 # A-Z in lower case, ends of pieces as line breaks and tabs as spaces.
@@ -113,8 +114,8 @@ def count_edges(text: bytes, lang: str, *frequent: np.ndarray) -> Iterator[pd.Da
 def counted(docs: DataFrame, schema: str, count: Callable[..., Iterator[pd.DataFrame]], *args) -> DataFrame:
     """What ``count`` finds in the texts of each language, with ``f`` summed up per other columns."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for lang, rows in batch.groupby("lang"):
+        for part in (batch.iloc[i:i + ROWS] for batch in batches for i in range(0, len(batch), ROWS)):
+            for lang, rows in part.groupby("lang"):
                 text, start = "\n".join(rows["text"]).encode().translate(FOLD), 0
                 while start < len(text):
                     end = text.find(b"\n", start + STEP)
