@@ -6,11 +6,12 @@ import random
 import re
 import zlib
 from collections import Counter, defaultdict
-from fractions import Fraction
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from shoreline.llm import lexical_search
 from shoreline.llm.lexical_search import search
 from shoreline.llm.phrases import collocations, fixed_paths, phrase_counts
 from shoreline.llm.sequence_packing import Packer, pack_sequences
@@ -82,8 +83,6 @@ def plain_search(docs, items, top):
 
 
 def test_search(spark, monkeypatch):
-    from shoreline.llm import lexical_search
-
     rng = random.Random(4)
     words = [f"w{int(rng.paretovariate(0.6))}" for _ in range(3000)]
     texts = [" ".join(rng.choices(words, k=rng.randint(1, 80))) + rng.choice(["", "!", " É1-X"]) for _ in range(900)]
@@ -144,8 +143,6 @@ def test_token_sequences(spark, vocabulary, small_dir):
 
 
 def test_level_with_least_squares_is_chosen():
-    import numpy as np
-
     rng, packer, levels = random.Random(5), Packer(16), Counter()
     for i in range(500):
         size = rng.randint(1, 15)
