@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BUCKETS = 64
@@ -22,7 +22,7 @@ def word_landings(records: DataFrame, text_columns: tuple[str, ...] = ("message"
             .groupBy("word", "landing_id").agg(F.count(F.lit(1)).alias("n_rows")))
 
 
-def _bucket(word) -> F.Column:
+def _bucket(word: Column | str) -> Column:
     return F.pmod(F.xxhash64(word), F.lit(BUCKETS)).cast("int")
 
 
