@@ -52,8 +52,8 @@ def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which lines repeat an earlier line, give or take one edit."""
-    return line_duplicates(read_table(spark, data_dir, "documents"))
+    """Which lines repeat an earlier line, give or take about a tenth of their characters."""
+    return line_duplicates(read_table(spark, data_dir, "documents"), more_every=10)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
