@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from shoreline.functions.time import iso_date_text, iso_instant
 from shoreline.jobs.sql import EVENT_DT, EVENT_KINDS_SQL, STAGING_SQL
-from shoreline.jobs.common import STAGING_COLUMNS, arrival_waves, land_events, table
+from shoreline.jobs.common import STAGING_COLUMNS, arrival_waves, land_events, staged_events, table
 from shoreline.operators.archive import latest_by_key
 from shoreline.operators.curation import summarize
 from shoreline.operators.staging import stage
 from shoreline.operators.volumes import n_rows
 from shoreline.plans import maintenance, zones
+from shoreline.plans.inventory import log_inventory
 from shoreline.plans.keyed import KeyedTable
 from shoreline.session import new_run_folder
 from shoreline.sources.landing import EVENT_KINDS, current_landings
@@ -194,3 +195,24 @@ SELECT dt, CAST(sum(n) AS BIGINT) AS raw_rows, CAST(sum(n) AS BIGINT) AS staging
        CAST(sum(n) AS BIGINT) AS curated_rows, count(*) AS curated_groups, true AS matched
 FROM c GROUP BY dt
 """
+
+
+def staging_file_inventory(spark: SparkSession, data_dir: str, added_from: str = "2026-07-01T00:00:00Z") -> DataFrame:
+    """Files and bytes per date of staging after building, adding to and compacting it.
+
+    Landings from ``added_from`` on are added to the zone built from the
+    earlier ones. Compaction aims at twice the file limit, since rewritten
+    files may be smaller than those they replace.
+    """
+    root = new_run_folder(spark, "staging_file_inventory")
+    staging, compacted, log = f"{root}/staging", f"{root}/compacted", f"{root}/inventory"
+    early = table(spark, data_dir, "landings").where(F.col("landed_at") < F.to_timestamp(F.lit(added_from))).select("landing_id")
+    events = staged_events(spark, data_dir)
+    write_zone(events.join(early, "landing_id", "left_semi"), staging)
+    log_inventory(spark, staging, log, "build")
+    (events.join(early, "landing_id", "left_anti").hint("rebalance", "dt")
+     .write.mode("append").partitionBy("dt").parquet(staging))
+    log_inventory(spark, staging, log, "add")
+    maintenance.compact_zone(spark, staging, compacted, 2 * maintenance.TARGET_FILE_BYTES)
+    log_inventory(spark, compacted, log, "compact")
+    return spark.read.parquet(log)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shoreline.jobs.common import table
 from shoreline.jobs.sql import EVENT_TIME
 from shoreline.operators import payments, text_index, warehouse
+from shoreline.operators.sharing import shareable_events
 from shoreline.session import new_run_folder
 
 
@@ -66,3 +69,12 @@ def event_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse.build_star_schema(spark, *(table(spark, data_dir, t) for t in ("event_records", "feed_sources", "sku_catalog")), path)
     return warehouse.read_star_schema(spark, path).select(
         "event_id", "dt", "source_key", "source", "owner", "sku_key", "sku", "category", "amount")
+
+
+def shareable_event_extract(spark: SparkSession, data_dir: str, secret: bytes | None = None) -> DataFrame:
+    """The events without free text and with pseudonyms for ids.
+
+    Extracts made with one ``secret`` can be joined by ``pseudo_id``. Without
+    one, a random secret is used and forgotten, so this extract joins no other.
+    """
+    return shareable_events(table(spark, data_dir, "event_records"), secret or secrets.token_bytes(32))
