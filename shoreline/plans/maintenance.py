@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from shoreline.operators.staging import stage
 from shoreline.sources.jsonl import CORRUPT_COLUMN, read_jsonl
 from shoreline.sources.landing import KEY_COLUMN
-from shoreline.sources.zones import read_zone, write_zone
+from shoreline.sources.zones import ZONE_CODEC, read_zone, write_zone
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
@@ -49,7 +49,7 @@ def compact_zone(spark: SparkSession, path: str, target: str,
                 .withColumn("_bucket", F.pmod(F.xxhash64(*zone.columns), F.col("_files")))
                 .drop("_p", "_files"))
     (bucketed.repartition(partition_column, "_bucket").drop("_bucket")
-        .write.mode("overwrite").option("partitionOverwriteMode", "static")
+        .write.mode("overwrite").option("partitionOverwriteMode", "static").option("compression", ZONE_CODEC)
         .partitionBy(partition_column).parquet(target))
     return read_zone(spark, target)
 
