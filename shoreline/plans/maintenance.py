@@ -99,6 +99,7 @@ def refresh_partitions(spark: SparkSession, raw_path: str, staging_path: str,
     new_rows = stage(read_raw_objects(spark, raw_path, new_keys, schema).drop(KEY_COLUMN))
     touched = new_rows.select(F.col("dt").alias("_d")).distinct()  # one row per date
     staged = _staged_like(spark, raw_path, read_zone(spark, staging_path), schema)
-    rebuilt = staged.join(touched, staged["dt"].eqNullSafe(touched["_d"]), "left_semi")
+    # Sent to every task, so that only the rows of touched dates are shuffled.
+    rebuilt = staged.join(F.broadcast(touched), staged["dt"].eqNullSafe(touched["_d"]), "left_semi")
     write_zone(rebuilt, staging_path, replace="partitions", inputs=[raw_path])
     return read_zone(spark, staging_path)
