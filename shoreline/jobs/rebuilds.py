@@ -68,11 +68,11 @@ def staging_rebuild_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per date, staging rows added and removed by a rebuild over more landings."""
     root = new_run_folder(spark, "staging_rebuild_diff")
     landings = _event_landings(spark, data_dir)
-    early, _ = _split(landings, REBUILD_CUTOFF)
-    schema = land_events(spark, data_dir, f"{root}/raw_before", early)
-    before = zones.raw_to_staging(spark, f"{root}/raw_before", f"{root}/staging_before", schema, keep_malformed=False)
-    land_events(spark, data_dir, f"{root}/raw_after", landings)
-    after = zones.raw_to_staging(spark, f"{root}/raw_after", f"{root}/staging_after", schema, keep_malformed=False)
+    early, late = _split(landings, REBUILD_CUTOFF)
+    schema = land_events(spark, data_dir, f"{root}/raw", early)
+    before = zones.raw_to_staging(spark, f"{root}/raw", f"{root}/staging_before", schema, keep_malformed=False)
+    land_events(spark, data_dir, f"{root}/raw", late)
+    after = zones.raw_to_staging(spark, f"{root}/raw", f"{root}/staging_after", schema, keep_malformed=False)
     return rebuild_diff(before, after)
 
 
@@ -80,12 +80,14 @@ def rebuild_diff(before: DataFrame, after: DataFrame) -> DataFrame:
     """Multiset difference of two stagings per ``dt``.
 
     Both sides are counted per distinct row in one aggregation over their
-    union, so matching rows never need a join.
+    union, so matching rows never need a join. A row's SHA-256 stands for it,
+    which keeps the shuffle small.
     """
-    cols = [c for c in before.columns]
-    tagged = (before.withColumn("_b", F.lit(1)).withColumn("_a", F.lit(0))
-              .unionByName(after.select(*cols).withColumn("_b", F.lit(0)).withColumn("_a", F.lit(1))))
-    per_row = tagged.groupBy(*cols).agg(F.sum("_b").alias("b"), F.sum("_a").alias("a"))
+    def digests(rows: DataFrame, b: int, a: int) -> DataFrame:
+        text = F.to_json(F.struct(*before.columns), {"ignoreNullFields": "false"})
+        return rows.select("dt", F.unhex(F.sha2(text, 256)).alias("row"), F.lit(b).alias("_b"), F.lit(a).alias("_a"))
+
+    per_row = digests(before, 1, 0).unionAll(digests(after, 0, 1)).groupBy("dt", "row").agg(F.sum("_b").alias("b"), F.sum("_a").alias("a"))
     return per_row.groupBy("dt").agg(
         F.sum("b").cast("bigint").alias("rows_before"), F.sum("a").cast("bigint").alias("rows_after"),
         F.sum(F.greatest(F.col("a") - F.col("b"), F.lit(0))).cast("bigint").alias("added"),

@@ -14,6 +14,7 @@ from shoreline.operators import serving
 from shoreline.operators.curation import summarize
 from shoreline.operators.staging import stage
 from shoreline.plans import zones
+from shoreline.plans.maintenance import compact_zone
 from shoreline.session import new_run_folder
 from shoreline.sources.landing import land_lines, land_records, read_landed_lines
 from shoreline.sources.zones import read_zone, write_zone
@@ -169,3 +170,43 @@ def test_upsert_merge_equals_dedup_on_keys(spark, small_dir):
 def test_compaction_keeps_rows(spark, small_dir):
     out = lake.compact_staging_files(spark, small_dir).collect()
     assert multiset(out) == multiset(lake.raw_to_staging(spark, small_dir).collect())
+
+
+def files_under(root, ending):
+    return [os.path.join(folder, name) for folder, _, names in os.walk(root.removeprefix("file:")) for name in names if name.endswith(ending)]
+
+
+def test_landed_objects_are_gzipped_and_keep_their_records(spark):
+    root = new_run_folder(spark, "gzipped")
+    rows = spark.createDataFrame([("k1", "line\nbreak \u00e9", None, (1.5, None)), ("k1", None, None, None), ("k2", "x", 2, (None, ["a"]))],
+                                 "object_key string, text string, n long, nested struct<amount: double, tags: array<string>>")
+    land_records(rows, f"{root}/raw")
+    assert len(files_under(f"{root}/raw", ".gz")) == 2
+    landed = spark.read.schema(rows.schema).json(f"{root}/raw")
+    assert multiset(landed.select(rows.columns).collect()) == multiset(rows.collect())
+
+
+def test_rebuild_diff_lands_each_object_once(spark, small_dir, monkeypatch):
+    root = new_run_folder(spark, "landed_once")
+    monkeypatch.setattr(rebuilds, "new_run_folder", lambda *_: root)
+    rebuilds.staging_rebuild_diff(spark, small_dir)
+    landings = table(spark, small_dir, "landings").where("kind in ('events', 'events_replay')").join(table(spark, small_dir, "event_records"), "landing_id", "left_semi")
+    assert len(files_under(root, ".json.gz") + files_under(root, ".txt.gz")) == landings.select("object_key").distinct().count()
+
+
+def test_rebuild_diff_counts_repeats_and_tells_null_from_text(spark):
+    schema = "a string, nested struct<x: long>, dt date"
+    day = dt.date(2025, 1, 1)
+    before = spark.createDataFrame([("r", (1,), day), ("r", (1,), day), (None, None, day), ("n", (None,), None)], schema)
+    after = spark.createDataFrame([("r", (1,), day), ("null", None, day), ("n", None, None)], schema)
+    got = {r.dt: (r.rows_before, r.rows_after, r.added, r.removed) for r in rebuilds.rebuild_diff(before, after).collect()}
+    assert got == {day: (3, 2, 1, 2), None: (1, 1, 1, 1)}
+
+
+def test_zones_are_written_with_zstd(spark):
+    root = new_run_folder(spark, "codec")
+    rows = spark.range(3).withColumn("dt", F.lit("2025-01-01").cast("date"))
+    write_zone(rows, f"{root}/zone")
+    compact_zone(spark, f"{root}/zone", f"{root}/compacted")
+    for zone in ("zone", "compacted"):
+        assert files_under(f"{root}/{zone}", ".zstd.parquet") and not files_under(f"{root}/{zone}", ".snappy.parquet")
