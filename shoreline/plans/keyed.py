@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shoreline.operators.archive import latest_by_key
 from shoreline.sources.tables import rows_or_none
+from shoreline.sources.zones import ZONE_CODEC
 
 
 class KeyedTable:
@@ -63,7 +64,7 @@ class KeyedTable:
             return False
         current = self._read({b: versions[b] for b in touched if b in versions})
         (latest_by_key(rows if current is None else rows.unionByName(current), self.key, self.order)
-         .write.mode("overwrite").partitionBy("bucket").parquet(f"{self.path}/version={version}"))
+         .write.mode("overwrite").option("compression", ZONE_CODEC).partitionBy("bucket").parquet(f"{self.path}/version={version}"))
         landings.write.mode("overwrite").parquet(f"{self.path}/_landings/version={version}")
         (self.spark.createDataFrame([(version, b) for b in touched], "version long, bucket int")
          .coalesce(1).write.mode("append").parquet(f"{self.path}/_log"))
