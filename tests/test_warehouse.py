@@ -9,7 +9,7 @@ from shoreline.jobs import warehouse as jobs
 from shoreline.jobs.common import table
 from shoreline.operators import payments, text_index, warehouse
 from shoreline.session import new_run_folder
-from shoreline.sources.landing import land_versions
+from shoreline.sources.landing import land_versions, read_versions
 from shoreline.streaming.replacement import ReplacedObjects, follow_arrivals
 
 RECORD = "landing_id long, event_id string, message string, payload struct<amount:double,sku:string>, raw_blob string, source string, timestamp string"
@@ -101,3 +101,14 @@ def test_replaced_files_leave_staging(spark):
     feed(spark, root, [(8, "c", [at("2025-02-02")])])
     follow()
     assert now() == [("a", 5, 0, False, "2025-01-03"), ("c", 8, 0, False, "2025-02-02")]
+
+
+def test_versions_are_found_by_folders_of_neighbouring_landings(spark):
+    raw = new_run_folder(spark, "versions") + "/raw"
+    ids = [1, 999, 1000, 5_000_000_001]
+    land_versions(spark.createDataFrame([(i, n, f"{i}-{n}") for i in ids for n in (1, 0)], "landing_id long, line_no long, line string"), raw)
+    folders = sorted(int(x.split("=")[1]) for x in os.listdir(raw.removeprefix("file:")) if "=" in x)
+    assert folders == [0, 1, 5_000_000]
+    got = sorted((r.landing_id, r.line_no, r.line) for r in read_versions(spark, raw, [999, 1000, 1001]).collect())
+    assert got == [(i, n, f"{i}-{n}") for i in (999, 1000) for n in (0, 1)]
+    assert read_versions(spark, raw, [77_000]).isEmpty()
