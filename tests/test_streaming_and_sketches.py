@@ -13,6 +13,7 @@ from shoreline.jobs import arrivals, streams
 from shoreline.jobs.sql import EVENT_TIME
 from shoreline.operators.arrays import array_elements, with_ingest_id, with_record
 from shoreline.operators.sketches import approx_distinct_per_group, hash_sample, nearest_rank
+from shoreline.streaming.arrival import with_landing_watermark
 
 
 def _replayed_rows(data_dir):
@@ -116,3 +117,18 @@ def test_ingest_ids_keep_explicit_nulls_and_values(spark):
     assert [(r.landing_id, r.pos, r._ingest_id) for r in out] == [
         (1, 0, "rec-00000"), (1, 1, None), (1, 2, "keep")]
     assert out[0].record == '{"_ingest_id":"rec-00000"}'
+
+
+def test_landing_watermark_leaves_the_rows_where_they_are(spark):
+    rows = spark.createDataFrame([("a", "2025-01-01T10:00:00Z"), ("b", "2025-01-01T07:00:00Z")], "object_key string, timestamp string")
+    landings = spark.createDataFrame([(1, "a", dt.datetime(2025, 1, 2)), (2, "b", dt.datetime(2025, 1, 3))],
+                                     "landing_id long, object_key string, landed_at timestamp")
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(limit, "-1")
+    try:
+        marked = with_landing_watermark(rows, landings, None, 2.0)
+        plan = marked._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert {r.landing_id: r.watermark for r in marked.collect()} == {1: None, 2: dt.datetime(2025, 1, 1, 8)}
+    finally:
+        spark.conf.unset(limit)
