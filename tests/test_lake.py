@@ -4,6 +4,7 @@ import datetime as dt
 import itertools
 import json
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from shoreline.operators.curation import summarize
 from shoreline.operators.staging import stage
 from shoreline.plans import zones
 from shoreline.plans.maintenance import compact_zone
-from shoreline.session import new_run_folder
+from shoreline.session import new_run_folder, work_root
 from shoreline.sources.landing import land_lines, land_records, read_landed_lines
 from shoreline.sources.zones import read_zone, write_zone
 from tests.helpers import multiset
@@ -112,6 +113,15 @@ def test_zone_overwrite_drops_missing_dates(spark):
     assert [r.dt for r in read_zone(spark, path).collect()] == [dt.date(2025, 1, 1)]
 
 
+def test_rewriting_a_zone_lands_each_record_once(spark, small_dir):
+    folders = lambda: set(Path(work_root(spark).removeprefix("file:")).glob("zone_overwrite_replaces-*"))
+    before = folders()
+    lake.zone_overwrite_replaces(spark, small_dir)
+    (root,) = folders() - before
+    landed = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.txt.gz").text(str(root))
+    assert landed.count() == table(spark, small_dir, "event_records").count()
+
+
 def test_landing_same_key_replaces_new_key_adds(spark):
     raw = new_run_folder(spark, "land") + "/raw"
     lines = "object_key string, line_no long, line string"
