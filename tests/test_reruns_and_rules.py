@@ -54,6 +54,16 @@ def test_relanded_object_is_staged_once_by_the_stream(spark):
     assert sorted((r.event_id, str(r.dt)) for r in read_zone(spark, f"{root}/staging").collect()) == [("e1", "2025-01-01"), ("e2", "2025-01-03")]
 
 
+def test_restarted_stream_keeps_its_definition(spark):
+    root = new_run_folder(spark, "restarted")
+    land(spark, f"{root}/raw", "a", ("e1", "2025-01-01"))
+    stream = arrival.raw_event_stream(spark, f"{root}/raw", event_schema(spark))
+    land(spark, f"{root}/raw", "b", ("e2", "2025-01-03"))
+    assert arrival.raw_event_stream(spark, f"{root}/raw", event_schema(spark)) is stream
+    land(spark, f"{root}/other", "a", ("e1", "2025-01-01"))
+    assert arrival.raw_event_stream(spark, f"{root}/other", event_schema(spark)) is not stream
+
+
 def test_stream_state_survives_a_write_without_files(spark):
     path = new_run_folder(spark, "state") + "/out"
     assert arrival.earlier_batches(spark, path, "event_id string", 1).count() == 0
